@@ -235,3 +235,135 @@ def popular_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def collection_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return datasets.collection_profiles(_db(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- feed and ingest
+
+from mintscope.operators import constraints, loads  # noqa: E402
+from mintscope.operators.ingest import WarehouseStore, ingest_pages, load_batch  # noqa: E402
+from mintscope.sources import event_pages as feed  # noqa: E402
+from mintscope.sources.warehouse import read_table  # noqa: E402
+
+
+def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    configure(spark)
+    return read_table(spark, tables_dir, "event_pages")
+
+
+def event_page_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed pages that must be rejected whole, with the reason."""
+    return feed.validate_pages(_pages(spark, tables_dir))
+
+
+def stage_sale_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed staging rows of the valid landed pages."""
+    return feed.stage_sale_events(_pages(spark, tables_dir))
+
+
+def backfill_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.backfill_progress(_pages(spark, tables_dir))
+
+
+def feed_event_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.feed_event_repeats(feed.stage_sale_events(_pages(spark, tables_dir)))
+
+
+def price_scaling_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.price_scaling_audit(_pages(spark, tables_dir))
+
+
+def _copy(spark: SparkSession, tables_dir: str, name: str, tables=None) -> WarehouseStore:
+    configure(spark)
+    root = f"{new_run_dir(spark, name)}/warehouse"
+    if tables is None:
+        return WarehouseStore.copy_of(spark, tables_dir, root)
+    return WarehouseStore.copy_of(spark, tables_dir, root, tables)
+
+
+def _one_batch(store: WarehouseStore, staged: DataFrame, upto: str) -> None:
+    """Load all staged rows as one batch, stopping after table ``upto``."""
+    staged = staged.checkpoint(eager=True)
+    order = ["nft_accounts", "nft_collections", "nft_assets", "nft_sales"]
+    for name in order[: order.index(upto) + 1]:
+        db = store.read()
+        if name == "nft_accounts":
+            rows = loads.new_accounts(staged, db.accounts).checkpoint(eager=True)
+            loads.check_accounts(rows, db.accounts)
+        elif name == "nft_collections":
+            rows = loads.new_collections(staged, db.collections).checkpoint(eager=True)
+            loads.check_collections(rows, db.collections)
+        elif name == "nft_assets":
+            rows = loads.new_assets(staged, db).drop("added_page").checkpoint(eager=True)
+        else:
+            rows = loads.new_sales(staged, db).checkpoint(eager=True)
+        if not rows.isEmpty():
+            store.append(name, rows)
+
+
+def load_new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts table after loading the staged events as one batch."""
+    store = _copy(spark, tables_dir, "load_new_accounts", ("nft_accounts",))
+    db_accounts = store.table("nft_accounts")
+    staged = feed.stage_sale_events(_pages(spark, tables_dir)).checkpoint(eager=True)
+    rows = loads.new_accounts(staged, db_accounts).checkpoint(eager=True)
+    loads.check_accounts(rows, db_accounts)
+    if not rows.isEmpty():
+        store.append("nft_accounts", rows)
+    return store.table("nft_accounts")
+
+
+def load_new_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collections table after loading the staged events as one batch."""
+    store = _copy(spark, tables_dir, "load_new_collections", ("nft_collections",))
+    stored = store.table("nft_collections")
+    staged = feed.stage_sale_events(_pages(spark, tables_dir)).checkpoint(eager=True)
+    rows = loads.new_collections(staged, stored).checkpoint(eager=True)
+    loads.check_collections(rows, stored)
+    if not rows.isEmpty():
+        store.append("nft_collections", rows)
+    return store.table("nft_collections")
+
+
+def load_new_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets table (natural keys) after loading accounts, collections and assets."""
+    store = _copy(spark, tables_dir, "load_new_assets")
+    _one_batch(store, feed.stage_sale_events(_pages(spark, tables_dir)), "nft_assets")
+    db = store.read()
+    return loads.assets_by_natural_key(db.assets, db.collections, db.accounts)
+
+
+def load_new_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales table (natural keys) after loading the staged events as one batch."""
+    store = _copy(spark, tables_dir, "load_new_sales")
+    _one_batch(store, feed.stage_sale_events(_pages(spark, tables_dir)), "nft_sales")
+    db = store.read()
+    return loads.sales_by_natural_key(db.sales, db.collections, db.accounts)
+
+
+def _ingested(spark: SparkSession, tables_dir: str, name: str):
+    store = _copy(spark, tables_dir, name)
+    appended = ingest_pages(store, _pages(spark, tables_dir))
+    return store, appended
+
+
+def ingest_event_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales appended by ingesting the landed pages into a copy of the warehouse."""
+    store, appended = _ingested(spark, tables_dir, "ingest_event_pages")
+    db = store.read()
+    return loads.sales_by_natural_key(appended, db.collections, db.accounts)
+
+
+def days_touched_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day: sales an ingest run appended, ETH among them, and collections."""
+    from pyspark.sql import functions as F
+
+    _, appended = _ingested(spark, tables_dir, "days_touched_by_feed")
+    return appended.groupBy(F.timestamp_micros(F.unix_micros(F.date_trunc("day", "time"))).alias("day")).agg(
+        F.count(F.lit(1)).alias("new_sales"),
+        F.count_if(F.col("payment_symbol") == "ETH").alias("new_eth_sales"),
+        F.count_distinct("collection_id").alias("collections"),
+    )
+
+
+def warehouse_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return constraints.check_constraints(_db(spark, tables_dir))
