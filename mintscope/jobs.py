@@ -356,9 +356,10 @@ def ingest_event_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def days_touched_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: sales an ingest run appended, ETH among them, and collections."""
     from pyspark.sql import functions as F
+    from mintscope.functions.timebucket import day_bucket
 
     _, appended = _ingested(spark, tables_dir, "days_touched_by_feed")
-    return appended.groupBy(F.timestamp_micros(F.unix_micros(F.date_trunc("day", "time"))).alias("day")).agg(
+    return appended.groupBy(day_bucket("time").alias("day")).agg(
         F.count(F.lit(1)).alias("new_sales"),
         F.count_if(F.col("payment_symbol") == "ETH").alias("new_eth_sales"),
         F.count_distinct("collection_id").alias("collections"),
@@ -367,3 +368,128 @@ def days_touched_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def warehouse_constraint_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constraints.check_constraints(_db(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- rollup refresh
+
+from mintscope.operators import refresh as refresh_ops  # noqa: E402
+from mintscope.plans.common import DEFAULT_AS_OF  # noqa: E402
+
+# Reference time of the refresh jobs: the feed reaches into January 2022.
+REFRESH_AS_OF = "2022-01-02T12:00:00"
+
+
+def _stored_then_ingested(spark: SparkSession, tables_dir: str, name: str, build, columns):
+    """Store ``build`` over the given sales, then ingest the landed pages."""
+    store = _copy(spark, tables_dir, name)
+    path = f"{store.root}/../{name}"
+    sinks.write_rollup(build(store.read().sales.drop("sale_date")), path)
+    appended = ingest_pages(store, _pages(spark, tables_dir))
+    return store, path, appended
+
+
+def refresh_collections_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily collection rollup after refreshing the recent window only."""
+    store, path, _ = _stored_then_ingested(
+        spark, tables_dir, "refresh_collections_daily", rollups.collections_daily,
+        rollups.COLLECTIONS_DAILY_COLUMNS,
+    )
+    lo, hi = refresh_ops.refresh_window(REFRESH_AS_OF, "2 days", "1 day")
+    refresh_ops.refresh_stored_rollup(
+        spark, path, store.read().sales, rollups.collections_daily,
+        rollups.COLLECTIONS_DAILY_COLUMNS, lo, hi,
+    )
+    return sinks.read_stored(spark, path, rollups.COLLECTIONS_DAILY_COLUMNS)
+
+
+def refresh_assets_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily asset candles after refreshing every bucket older than the end offset.
+
+    Only days that received sales in this run are recomputed.
+    """
+    from pyspark.sql import functions as F
+    from mintscope.functions.timebucket import day_bucket
+
+    store, path, appended = _stored_then_ingested(
+        spark, tables_dir, "refresh_assets_daily", rollups.assets_daily,
+        rollups.ASSETS_DAILY_COLUMNS,
+    )
+    lo, hi = refresh_ops.refresh_window(REFRESH_AS_OF, None, "1 day")
+    changed = appended.select(day_bucket("time").alias("bucket")).distinct()
+    refresh_ops.refresh_stored_rollup(
+        spark, path, store.read().sales, rollups.assets_daily,
+        rollups.ASSETS_DAILY_COLUMNS, lo, hi, changed_days=changed,
+    )
+    return sinks.read_stored(spark, path, rollups.ASSETS_DAILY_COLUMNS)
+
+
+def collections_daily_realtime(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored daily collection rollup before the cutoff plus live buckets after it."""
+    store, path, _ = _stored_then_ingested(
+        spark, tables_dir, "collections_daily_realtime", rollups.collections_daily,
+        rollups.COLLECTIONS_DAILY_COLUMNS,
+    )
+    stored = sinks.read_stored(spark, path, rollups.COLLECTIONS_DAILY_COLUMNS)
+    return refresh_ops.realtime_rollup(
+        stored, store.read().sales, rollups.collections_daily, DEFAULT_AS_OF
+    )
+
+
+# ---------------------------------------------------------------- streams
+
+from mintscope.streaming import ingest as ingest_stream  # noqa: E402
+from mintscope.streaming import rollups as rollup_streams  # noqa: E402
+
+
+def _source(tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder to stream and the file-name filter for table ``name``.
+
+    A table stored as a single ``<name>.parquet`` file streams its folder
+    filtered to that file; a ``<name>`` folder streams whole.
+    """
+    import os
+
+    root = tables_dir.rstrip("/")
+    if os.path.isfile(f"{root}/{name}.parquet"):
+        return root, f"{name}.parquet"
+    return f"{root}/{name}", None
+
+
+def _streamed(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
+    configure(spark)
+    run = new_run_dir(spark, f"{spec.name}_stream")
+    source, name_filter = _source(tables_dir, "nft_sales")
+    query = rollup_streams.start_rollup_stream(
+        spark, source, f"{run}/{spec.name}", f"{run}/checkpoint", spec, file_filter=name_filter
+    )
+    query.awaitTermination()
+    return rollup_streams.read_rollup(spark, f"{run}/{spec.name}", spec)
+
+
+def collections_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily collection rollup maintained from the sales table read as a stream."""
+    return _streamed(spark, tables_dir, rollup_streams.COLLECTIONS_DAILY)
+
+
+def assets_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily asset candles maintained from the sales table read as a stream."""
+    return _streamed(spark, tables_dir, rollup_streams.ASSETS_DAILY)
+
+
+def collection_traders_daily_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traders rollup maintained from the sales table read as a stream."""
+    return _streamed(spark, tables_dir, rollup_streams.COLLECTION_TRADERS_DAILY)
+
+
+def ingest_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales appended by streaming the landed pages into a copy of the warehouse."""
+    store = _copy(spark, tables_dir, "ingest_event_stream")
+    before = store.table("nft_sales").select("id", "time").checkpoint(eager=True)
+    source, name_filter = _source(tables_dir, "event_pages")
+    query = ingest_stream.start_ingest_stream(
+        spark, source, store, f"{store.root}/../checkpoint", file_filter=name_filter
+    )
+    query.awaitTermination()
+    db = store.read()
+    appended = db.sales.join(before, ["id", "time"], "left_anti")
+    return loads.sales_by_natural_key(appended, db.collections, db.accounts)
