@@ -2,7 +2,8 @@
 
 The warehouse is a folder of Parquet tables: ``nft_accounts``,
 ``nft_collections``, ``nft_assets``, ``nft_sales`` (partitioned by UTC
-day) and ``quarantine`` (rejected pages with their reason).  A batch is
+day), ``quarantine`` (rejected pages with their reason) and
+``applied_pages`` (the ledger of loaded pages).  A batch is
 validated first; rejected pages load nothing.  The four tables are then
 appended in order, dimensions before facts, each re-read after the write
 before the next step uses it.  Parquet appends are not transactional
@@ -26,6 +27,9 @@ from mintscope.sources.warehouse import Warehouse, read_table, read_warehouse
 
 TABLES = ("nft_accounts", "nft_collections", "nft_assets", "nft_sales")
 
+# Ledger of pages whose rows were loaded.
+APPLIED = "applied_pages"
+
 
 @dataclass(frozen=True)
 class WarehouseStore:
@@ -109,15 +113,37 @@ def load_batch(store: WarehouseStore, staged: DataFrame, paged: bool) -> DataFra
     return sales
 
 
+def _seen_pages(store: WarehouseStore) -> DataFrame | None:
+    seen = []
+    for name in (APPLIED, "quarantine"):
+        try:
+            seen.append(store.spark.read.parquet(store.path(name)).select("page_id"))
+        except AnalysisException:
+            pass
+    if not seen:
+        return None
+    return seen[0] if len(seen) == 1 else seen[0].unionByName(seen[1])
+
+
 def ingest_pages(store: WarehouseStore, pages: DataFrame) -> DataFrame:
     """Validate pages, quarantine the rejected ones and load the rest in page order.
 
     Pages apply as if one at a time in ascending ``page_id``, each seeing
-    the tables left by the pages before it.  Returns the appended sales.
+    the tables left by the pages before it.  Pages already applied or
+    quarantined by an earlier run are skipped, so a replay changes nothing
+    even where a later page stored an asset that an earlier page lacked.
+    Returns the appended sales.
     """
+    seen = _seen_pages(store)
+    if seen is not None:
+        pages = pages.join(seen, "page_id", "left_anti")
     pages = pages.checkpoint(eager=True)
     rejected = feed.validate_pages(pages).checkpoint(eager=True)
     if not rejected.isEmpty():
         quarantine(store, pages, rejected)
     staged = feed.stage_sale_events(pages, rejected=rejected)
-    return load_batch(store, staged, paged=True)
+    appended = load_batch(store, staged, paged=True)
+    applied = pages.join(rejected, "page_id", "left_anti").select("page_id", "fetched_at")
+    if not applied.isEmpty():
+        sinks.write_table(applied, store.path(APPLIED), mode="append")
+    return appended
