@@ -493,3 +493,29 @@ def ingest_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     db = store.read()
     appended = db.sales.join(before, ["id", "time"], "left_anti")
     return loads.sales_by_natural_key(appended, db.collections, db.accounts)
+
+
+# ---------------------------------------------------------------- trading graph
+
+from mintscope.operators.components import trade_network_components as _components  # noqa: E402
+
+
+def trade_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts grouped into connected trading circles."""
+    return _components(_db(spark, tables_dir).sales)
+
+
+# ---------------------------------------------------------------- estimates
+
+from mintscope.plans import forecast as _forecast  # noqa: E402
+from mintscope.plans import pricing as _pricing  # noqa: E402
+
+
+def collection_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection, ETH sale counts forecast for the seven days after the data."""
+    return _forecast.collection_volume_forecast(_db(spark, tables_dir).sales)
+
+
+def asset_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out ETH sales with the price a model learned from earlier sales."""
+    return _pricing.asset_price_estimate(_db(spark, tables_dir).sales)
