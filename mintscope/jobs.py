@@ -519,3 +519,26 @@ def collection_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFram
 def asset_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out ETH sales with the price a model learned from earlier sales."""
     return _pricing.asset_price_estimate(_db(spark, tables_dir).sales)
+
+
+# ---------------------------------------------------------------- bulk load
+
+from mintscope.operators.bulk_load import load_exports  # noqa: E402
+from mintscope.sources.csv_exports import load_csv_tables  # noqa: E402
+
+
+def warehouse_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check and write the four exports under ``tables_dir`` into a new warehouse.
+
+    Exports stored as Parquet are read with the declared schemas; a folder
+    of CSV exports is read with :func:`load_csv_tables`.
+    """
+    import os
+
+    configure(spark)
+    if all(os.path.exists(f"{tables_dir}/{n}.parquet") for n in ("nft_accounts", "nft_sales")):
+        exports = {name: read_table(spark, tables_dir, name) for name in ("nft_accounts", "nft_collections", "nft_assets", "nft_sales")}
+    else:
+        exports = load_csv_tables(spark, tables_dir)
+    target = f"{new_run_dir(spark, 'warehouse_csv_load')}/warehouse"
+    return load_exports(spark, exports, target)

@@ -62,5 +62,6 @@ def write_export(df: DataFrame, path: str) -> None:
         .option("escape", '"')
         .option("quoteAll", False)
         .option("emptyValue", '""')
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
         .csv(path)
     )
