@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Relative rank error of the median summary: a rank within n/10000 of the
-# target, exact for groups whose values all fit in the summary.
-MEDIAN_ACCURACY = 10_000
+# Inverse relative rank error of the median summary: the rank found is
+# within n/1000 of the target, so exact below 1000 values per group.
+MEDIAN_ACCURACY = 1_000
 
 
 def _col(c: Column | str) -> Column:
@@ -44,8 +44,7 @@ def top_row(value: Column | str, key: Column | str, *tiebreak: Column | str) ->
 def lower_median(value: Column | str) -> Column:
     """Lower median of the non-NULL values (rank ceil(n/2)); NULL when none.
 
-    A bounded-memory quantile summary: exact below a few thousand values per
-    group and within n/10000 ranks above, so one hot group never has to be
-    held whole.
+    A bounded-memory quantile summary: exact for small groups and within
+    n/1000 ranks above, so one hot group never has to be held whole.
     """
     return F.percentile_approx(value, 0.5, MEDIAN_ACCURACY)

@@ -1,8 +1,9 @@
 """Writers for warehouse tables, rollups and dashboard datasets.
 
-Fact-sized outputs are range-partitioned before writing, so a hot day or
-collection is spread over several tasks and files instead of one, and rows
-inside each file are clustered on the lookup columns for min/max pruning.
+Partitioned outputs are rebalanced on their partition column before
+writing: adaptive execution splits a hot day over several tasks and files
+and merges small days, without a sampling pass over the input.  Rows inside
+each file are sorted on the lookup columns for min/max pruning.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ BUCKET_DATE = "bucket_date"
 
 
 def _by_day(df: DataFrame, day: str, cluster: list[str]) -> DataFrame:
-    return df.repartitionByRange(day, *cluster).sortWithinPartitions(day, *cluster)
+    return df.hint("rebalance", day).sortWithinPartitions(day, *cluster)
 
 
 def write_sales(sales: DataFrame, path: str, mode: str = "append") -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,14 +15,54 @@ from mintscope.session import configure
 SALE_DATE = "sale_date"
 
 
-@dataclass(frozen=True)
 class Warehouse:
-    """The sales fact table and its three dimensions."""
+    """The sales fact table and its three dimensions.
 
-    sales: DataFrame
-    assets: DataFrame
-    collections: DataFrame
-    accounts: DataFrame
+    Tables given to the constructor are used as they are; the others come
+    from ``loader`` (a function of the table name) on first use, so a query
+    only reads the tables it touches.
+    """
+
+    _NAMES = {
+        "sales": "nft_sales",
+        "assets": "nft_assets",
+        "collections": "nft_collections",
+        "accounts": "nft_accounts",
+    }
+
+    def __init__(
+        self,
+        sales: DataFrame | None = None,
+        assets: DataFrame | None = None,
+        collections: DataFrame | None = None,
+        accounts: DataFrame | None = None,
+        loader: Callable[[str], DataFrame] | None = None,
+    ):
+        self._tables = {"sales": sales, "assets": assets, "collections": collections, "accounts": accounts}
+        self._loader = loader
+
+    def _get(self, role: str) -> DataFrame:
+        if self._tables[role] is None:
+            if self._loader is None:
+                raise ValueError(f"no {role} table given")
+            self._tables[role] = self._loader(self._NAMES[role])
+        return self._tables[role]
+
+    @property
+    def sales(self) -> DataFrame:
+        return self._get("sales")
+
+    @property
+    def assets(self) -> DataFrame:
+        return self._get("assets")
+
+    @property
+    def collections(self) -> DataFrame:
+        return self._get("collections")
+
+    @property
+    def accounts(self) -> DataFrame:
+        return self._get("accounts")
 
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
@@ -51,10 +91,5 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """The four warehouse tables stored under ``root``."""
-    return Warehouse(
-        sales=read_table(spark, root, "nft_sales"),
-        assets=read_table(spark, root, "nft_assets"),
-        collections=read_table(spark, root, "nft_collections"),
-        accounts=read_table(spark, root, "nft_accounts"),
-    )
+    """The four warehouse tables stored under ``root``, each read when first used."""
+    return Warehouse(loader=lambda name: read_table(spark, root, name))
