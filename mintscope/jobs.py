@@ -150,7 +150,7 @@ def self_trade_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _stored(spark: SparkSession, name: str, rollup: DataFrame, columns: list[str]) -> DataFrame:
     path = f"{new_run_dir(spark, name)}/{name}"
     sinks.write_rollup(rollup, path)
-    return sinks.read_stored(spark, path, columns)
+    return sinks.read_stored(spark, path, columns, rollup.schema)
 
 
 def collections_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,7 +399,9 @@ def refresh_collections_daily(spark: SparkSession, tables_dir: str) -> DataFrame
         spark, path, store.read().sales, rollups.collections_daily,
         rollups.COLLECTIONS_DAILY_COLUMNS, lo, hi,
     )
-    return sinks.read_stored(spark, path, rollups.COLLECTIONS_DAILY_COLUMNS)
+    return sinks.read_stored(
+        spark, path, rollups.COLLECTIONS_DAILY_COLUMNS, rollups.collections_daily(store.read().sales).schema
+    )
 
 
 def refresh_assets_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,7 +422,9 @@ def refresh_assets_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, path, store.read().sales, rollups.assets_daily,
         rollups.ASSETS_DAILY_COLUMNS, lo, hi, changed_days=changed,
     )
-    return sinks.read_stored(spark, path, rollups.ASSETS_DAILY_COLUMNS)
+    return sinks.read_stored(
+        spark, path, rollups.ASSETS_DAILY_COLUMNS, rollups.assets_daily(store.read().sales).schema
+    )
 
 
 def collections_daily_realtime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -429,7 +433,9 @@ def collections_daily_realtime(spark: SparkSession, tables_dir: str) -> DataFram
         spark, tables_dir, "collections_daily_realtime", rollups.collections_daily,
         rollups.COLLECTIONS_DAILY_COLUMNS,
     )
-    stored = sinks.read_stored(spark, path, rollups.COLLECTIONS_DAILY_COLUMNS)
+    stored = sinks.read_stored(
+        spark, path, rollups.COLLECTIONS_DAILY_COLUMNS, rollups.collections_daily(store.read().sales).schema
+    )
     return refresh_ops.realtime_rollup(
         stored, store.read().sales, rollups.collections_daily, DEFAULT_AS_OF
     )
@@ -542,3 +548,10 @@ def warehouse_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
         exports = load_csv_tables(spark, tables_dir)
     target = f"{new_run_dir(spark, 'warehouse_csv_load')}/warehouse"
     return load_exports(spark, exports, target)
+
+
+def collection_comparison_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily traders series of collections 1 and 2 for September and October 2021."""
+    db = _db(spark, tables_dir)
+    slugs = [analytics.collection_slug(db, 1), analytics.collection_slug(db, 2)]
+    return datasets.collection_comparison_series(db, slugs, "2021-09-01", "2021-10-31", "daily")

@@ -91,7 +91,8 @@ def refresh_stored_rollup(
     """
     from mintscope import sinks
 
-    stored = sinks.read_stored(spark, path, columns)
+    schema = build(sales.limit(0)).select(*columns).schema
+    stored = sinks.read_stored(spark, path, columns, schema)
     t = F.col("time")
     window_sales = sales.filter(t < hi if lo is None else (t >= lo) & (t < hi))
     if changed_days is not None:

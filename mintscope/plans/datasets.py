@@ -297,3 +297,15 @@ FROM nft_collections
 WHERE slug IN ((SELECT slug FROM nft_collections WHERE id = 1), (SELECT slug FROM nft_collections WHERE id = 2))
 ORDER BY CASE WHEN slug = (SELECT slug FROM nft_collections WHERE id = 1) THEN 0 ELSE 1 END
 """
+
+COLLECTION_COMPARISON_SERIES_SQL = f"""
+SELECT {sqltext.DAY} AS bucket, c.slug, count(*) AS "volume (count)",
+       sum(total_price) AS "volume (ETH)", max(total_price) AS "max price",
+       quantile_disc(total_price, 0.5) AS "median price",
+       count(DISTINCT seller_account) AS seller_count, count(DISTINCT winner_account) AS winner_count
+FROM nft_sales s JOIN nft_collections c ON c.id = s.collection_id
+WHERE payment_symbol = 'ETH'
+  AND c.slug IN ((SELECT slug FROM nft_collections WHERE id = 1), (SELECT slug FROM nft_collections WHERE id = 2))
+  AND time >= {sqltext.ts('2021-09-01 00:00:00')} AND time < {sqltext.ts('2021-11-01 00:00:00')}
+GROUP BY ALL ORDER BY bucket, c.slug
+"""

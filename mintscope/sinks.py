@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mintscope.sources.warehouse import SALE_DATE
 
@@ -66,6 +67,14 @@ def replace_buckets(rollup: DataFrame, path: str, bucket: str = "bucket") -> Non
     )
 
 
-def read_stored(spark, path: str, columns: list[str]) -> DataFrame:
-    """A stored rollup or dataset with its declared column order."""
-    return spark.read.parquet(path).select(*columns)
+def read_stored(spark, path: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:
+    """A stored rollup or dataset with its declared column order.
+
+    With ``schema`` (the rollup's columns) an empty stored rollup, which has
+    no data files to infer a schema from, reads as an empty table.
+    """
+    reader = spark.read
+    if schema is not None:
+        fields = [f for f in schema.fields if f.name != BUCKET_DATE]
+        reader = reader.schema(T.StructType(fields + [T.StructField(BUCKET_DATE, T.DateType())]))
+    return reader.parquet(path).select(*columns)

@@ -136,4 +136,10 @@ def start_rollup_stream(
 
 def read_rollup(spark: SparkSession, path: str, spec: StreamedRollup) -> DataFrame:
     """The stored rollup with its published columns."""
-    return sinks.read_stored(spark, path, spec.columns)
+    return sinks.read_stored(spark, path, spec.columns, rollup_schema(spark, spec))
+
+
+def rollup_schema(spark: SparkSession, spec: StreamedRollup):
+    """Schema of the stored rollup, from its aggregation over no rows."""
+    empty = spark.createDataFrame([], schemas.SALES)
+    return spec.publish(empty.groupBy(*spec.keys()).agg(*spec.aggregates())).select(*spec.stored_columns).schema
