@@ -272,12 +272,18 @@ def price_scaling_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.price_scaling_audit(_pages(spark, tables_dir))
 
 
-def _copy(spark: SparkSession, tables_dir: str, name: str, tables=None) -> WarehouseStore:
+def _run_copy(spark: SparkSession, tables_dir: str, name: str, tables=None) -> tuple[str, WarehouseStore]:
+    """A new run folder holding a writable copy of the warehouse under ``warehouse``."""
     configure(spark)
-    root = f"{new_run_dir(spark, name)}/warehouse"
+    run = new_run_dir(spark, name)
+    root = f"{run}/warehouse"
     if tables is None:
-        return WarehouseStore.copy_of(spark, tables_dir, root)
-    return WarehouseStore.copy_of(spark, tables_dir, root, tables)
+        return run, WarehouseStore.copy_of(spark, tables_dir, root)
+    return run, WarehouseStore.copy_of(spark, tables_dir, root, tables)
+
+
+def _copy(spark: SparkSession, tables_dir: str, name: str, tables=None) -> WarehouseStore:
+    return _run_copy(spark, tables_dir, name, tables)[1]
 
 
 def _one_batch(store: WarehouseStore, staged: DataFrame, upto: str) -> None:
@@ -381,8 +387,8 @@ REFRESH_AS_OF = "2022-01-02T12:00:00"
 
 def _stored_then_ingested(spark: SparkSession, tables_dir: str, name: str, build, columns):
     """Store ``build`` over the given sales, then ingest the landed pages."""
-    store = _copy(spark, tables_dir, name)
-    path = f"{store.root}/../{name}"
+    run, store = _run_copy(spark, tables_dir, name)
+    path = f"{run}/{name}"
     sinks.write_rollup(build(store.read().sales.drop("sale_date")), path)
     appended = ingest_pages(store, _pages(spark, tables_dir))
     return store, path, appended
@@ -489,11 +495,11 @@ def collection_traders_daily_stream(spark: SparkSession, tables_dir: str) -> Dat
 
 def ingest_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales appended by streaming the landed pages into a copy of the warehouse."""
-    store = _copy(spark, tables_dir, "ingest_event_stream")
+    run, store = _run_copy(spark, tables_dir, "ingest_event_stream")
     before = store.table("nft_sales").select("id", "time").checkpoint(eager=True)
     source, name_filter = _source(tables_dir, "event_pages")
     query = ingest_stream.start_ingest_stream(
-        spark, source, store, f"{store.root}/../checkpoint", file_filter=name_filter
+        spark, source, store, f"{run}/checkpoint", file_filter=name_filter
     )
     query.awaitTermination()
     db = store.read()

@@ -29,6 +29,8 @@ def check_new_keys(new_rows: DataFrame, stored: DataFrame, name: str = "id") ->
     repeated = new_rows.groupBy(name).count().filter(F.col("count") > 1)
     if not repeated.isEmpty():
         raise KeyCollisionError(f"new {name} values repeat inside the batch")
-    clash = new_rows.select(name).join(stored.select(name), name, "left_semi")
+    # Probe the stored ids with the batch's few: the stored table is scanned,
+    # not shuffled.
+    clash = stored.select(name).join(new_rows.select(name), name, "left_semi")
     if not clash.isEmpty():
         raise KeyCollisionError(f"new {name} values collide with stored ones")

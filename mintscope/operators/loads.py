@@ -19,6 +19,7 @@ before the shuffle, so a hot address or asset does not gather in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +41,19 @@ def batch_order(paged: bool) -> list[Column]:
     return keys
 
 
+def stored_keys_of(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys of ``stored`` that also occur in ``batch``.
+
+    The semi join keeps the stored table on the probe side, so adaptive
+    execution can broadcast the batch's few keys and the stored table is
+    scanned, not shuffled, by every batch.
+    """
+    wanted = batch.select(*keys).filter(
+        reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    ).distinct()
+    return stored.select(*keys).join(wanted, keys, "left_semi")
+
+
 def _first(order: list[Column], *fields: str) -> Column:
     """The named fields of the row that comes first under ``order``."""
     return F.min_by(F.struct(*[F.col(f) for f in fields]), F.struct(*order))
@@ -79,9 +93,9 @@ def new_accounts(staged: DataFrame, accounts: DataFrame, paged: bool = False) ->
         staged_accounts(staged)
         .groupBy("address")
         .agg(_first(order, "user_name", "details").alias("v"))
-        .join(accounts.select("address"), "address", "left_anti")
         .select("address", "v.user_name", "v.details")
     )
+    first = first.join(stored_keys_of(accounts, first, ["address"]), "address", "left_anti")
     return assign_surrogate_keys(first, "address", "account").select(
         "id", "user_name", "address", "details"
     )
@@ -100,7 +114,6 @@ def new_collections(staged: DataFrame, collections: DataFrame, paged: bool = Fal
                 "v"
             )
         )
-        .join(collections.select("slug"), "slug", "left_anti")
         .select(
             "slug",
             F.col("v.collection_name").alias("name"),
@@ -108,6 +121,7 @@ def new_collections(staged: DataFrame, collections: DataFrame, paged: bool = Fal
             F.col("v.collection_details").alias("details"),
         )
     )
+    first = first.join(stored_keys_of(collections, first, ["slug"]), "slug", "left_anti")
     return assign_surrogate_keys(first, "slug", "collection").select(
         "id", "slug", "name", "url", "details"
     )
@@ -139,8 +153,9 @@ def asset_candidates(staged: DataFrame, db: Warehouse) -> DataFrame:
     o = db.accounts.join(owners, "address", "left_semi").select(
         F.col("address").alias("account_owner_address"), F.col("id").alias("owner_id")
     )
-    stored_ids = db.assets.select(F.col("id").alias("asset_id"))
-    stored_urls = db.assets.filter(F.col("url").isNotNull()).select(F.col("url").alias("asset_url"))
+    named = db.assets.select(F.col("id").alias("asset_id"), F.col("url").alias("asset_url"))
+    stored_ids = stored_keys_of(named, staged, ["asset_id"])
+    stored_urls = stored_keys_of(named, staged, ["asset_url"])
     return (
         staged.join(c, "collection_slug")
         .join(o, "account_owner_address")
@@ -313,10 +328,11 @@ def new_sales(
         .select("id", "time", "v.*")
         .withColumnRenamed("stored_collection_id", "collection_id")
     )
-    stored_keys = db.sales.select("id", "time", *(["sale_date"] if "sale_date" in db.sales.columns else []))
-    if stored_days is not None and "sale_date" in db.sales.columns:
-        stored_keys = stored_keys.filter(F.col("sale_date").isin(*stored_days))
-    return first.join(stored_keys.select("id", "time"), ["id", "time"], "left_anti").select(*SALE_COLUMNS)
+    stored = db.sales
+    if stored_days is not None and "sale_date" in stored.columns:
+        stored = stored.filter(F.col("sale_date").isin(*stored_days))
+    known_keys = stored_keys_of(stored, first, ["id", "time"])
+    return first.join(known_keys, ["id", "time"], "left_anti").select(*SALE_COLUMNS)
 
 
 # ---------------------------------------------------------------- natural keys
