@@ -156,3 +156,26 @@ def test_invalid_pages_are_rejected(spark):
     assert [(r.page_id, r.total_price, r.collection_url) for r in staged] == [
         (1, 1.0, "https://marketplace.example/collection/s")
     ]
+
+
+def test_page_files_stage_like_the_page_table(spark, data_dir, scratch):
+    pages = _pages(spark, data_dir, "sf0.01")
+    good = pages.filter(F.col("http_status") == 200).orderBy("page_id").collect()
+    for r in good:
+        with open(f"{scratch}/page-{r.page_id:06d}.json", "w", encoding="utf-8") as out:
+            out.write(r.body)
+    files = feed.read_page_files(spark, scratch)
+    assert sorted(r.page_id for r in files.collect()) == [r.page_id for r in good]
+    cols = ["page_id", "pos", "event_id", "event_time", "asset_id", "total_price"]
+    from_files = feed.stage_sale_events(files).select(*cols).collect()
+    from_table = feed.stage_sale_events(pages).select(*cols).collect()
+    assert sorted(from_files) == sorted(from_table)
+
+
+def test_backfill_range_is_inclusive(spark, data_dir):
+    pages = _pages(spark, data_dir, "sf0.01")
+    staged = feed.stage_sale_events(pages)
+    times = sorted(r.event_time for r in staged.select("event_time").collect())
+    lo, hi = times[10], times[-10]
+    bounded = feed.stage_sale_events(pages, start=lo, end=hi)
+    assert bounded.count() == sum(1 for t in times if lo <= t <= hi)

@@ -112,3 +112,19 @@ def test_image_link_and_json_text(spark):
     assert [(r.h, r.j, r.n) for r in got] == [
         ('<a href="u"><img src=i height=150></a>', "x", "1"), (None, None, None), (None, None, None)
     ]
+
+
+def test_end_date_noon_counts_in_series_not_in_top_items(spark):
+    from mintscope.plans import datasets
+
+    noon = datetime(2021, 10, 31, 12)
+    rows = [sale(1, noon, asset=1, price=9.0), sale(2, datetime(2021, 10, 30, 12), asset=1, price=2.0)]
+    assets = spark.createDataFrame([(1, "a", 1, None, None, "u1", "i1", None, None)], schemas.ASSETS)
+    colls = spark.createDataFrame([(1, "s", "n", "u", None)], schemas.COLLECTIONS)
+    db = Warehouse(sales=frame(spark, rows), assets=assets, collections=colls)
+    series = datasets.collection_comparison_series(db, ["s"], "2021-10-01", "2021-10-31")
+    assert [r["volume (count)"] for r in series.collect()] == [1, 1]
+    items = datasets.most_expensive_items(db, slug="s", end="2021-10-31").collect()
+    assert [(r.price, r.sold) for r in items] == [(2.0, datetime(2021, 10, 30, 12))]
+    weekly = datasets.collection_comparison_series(db, ["s"], "2021-10-25", "2021-10-31", "weekly")
+    assert [(r.bucket, r["volume (count)"]) for r in weekly.collect()] == [(datetime(2021, 10, 25), 2)]
