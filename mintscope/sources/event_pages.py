@@ -106,6 +106,19 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def spread_pages(pages: DataFrame) -> DataFrame:
+    """Pages spread over at least as many partitions as the cluster has cores.
+
+    Each page holds hundreds of events that are parsed several times, so a
+    few large pages in one file must not be parsed by one task.  Input that
+    already arrives in enough partitions is left as it is.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() >= cores:
+        return pages
+    return pages.repartition(cores, "page_id")
+
+
 def _try_cast(value: Column, type_name: str) -> Column:
     """``value`` cast to ``type_name``, NULL where it does not convert."""
     return value.try_cast(type_name)
@@ -194,6 +207,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     event has an id, time, auction type, quantity or amount that cannot be
     stored.  Other events and unknown keys are never checked.
     """
+    pages = spread_pages(pages)
     is_json = F.get_json_object("body", "$").isNotNull()
     has_events = F.json_array_length(F.get_json_object("body", "$.asset_events")).isNotNull()
     page_reason = (
@@ -284,7 +298,7 @@ def stage_sale_events(
 
     Repeats are kept; ``start``/``end`` bound ``event_time`` inclusively.
     """
-    return stage_events(parsed_events(valid_pages(pages, rejected)), start, end)
+    return stage_events(parsed_events(spread_pages(valid_pages(pages, rejected))), start, end)
 
 
 def backfill_progress(pages: DataFrame) -> DataFrame:
