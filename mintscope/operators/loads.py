@@ -377,17 +377,28 @@ NATURAL_SALE_COLUMNS = [
 
 
 def sales_by_natural_key(sales: DataFrame, collections: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Sales with collection slug and account addresses in place of ids."""
+    """Sales with collection slug and account addresses in place of ids.
+
+    The dimensions are first cut down to the ids the sales name, so
+    translating a small batch never shuffles a whole dimension table.
+    """
+    roles = ("seller", "from", "to", "winner")
+    named = (
+        sales.select(F.explode(F.array(*[F.col(f"{r}_account") for r in roles])).alias("id"))
+        .filter(F.col("id").isNotNull())
+        .distinct()
+    )
+    people = accounts.select("id", "address").join(named, "id", "left_semi")
+    used = sales.select(F.col("collection_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
+    kinds = collections.select("id", "slug").join(used, "id", "left_semi")
     out = sales.join(
-        collections.select(F.col("id").alias("collection_id"), F.col("slug").alias("collection_slug")),
+        kinds.select(F.col("id").alias("collection_id"), F.col("slug").alias("collection_slug")),
         "collection_id",
         "left",
     )
-    for role in ("seller", "from", "to", "winner"):
+    for role in roles:
         out = out.join(
-            accounts.select(
-                F.col("id").alias(f"{role}_account"), F.col("address").alias(f"{role}_address")
-            ),
+            people.select(F.col("id").alias(f"{role}_account"), F.col("address").alias(f"{role}_address")),
             f"{role}_account",
             "left",
         )
