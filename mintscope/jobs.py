@@ -561,3 +561,11 @@ def collection_comparison_series(spark: SparkSession, tables_dir: str) -> DataFr
     db = _db(spark, tables_dir)
     slugs = [analytics.collection_slug(db, 1), analytics.collection_slug(db, 2)]
     return datasets.collection_comparison_series(db, slugs, "2021-09-01", "2021-10-31", "daily")
+
+
+from mintscope.plans import holding as _holding  # noqa: E402
+
+
+def asset_holding_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per collection and month: how long assets were held before each resale."""
+    return _holding.asset_holding_periods(_db(spark, tables_dir).sales)
