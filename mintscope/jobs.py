@@ -569,3 +569,12 @@ from mintscope.plans import holding as _holding  # noqa: E402
 def asset_holding_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection and month: how long assets were held before each resale."""
     return _holding.asset_holding_periods(_db(spark, tables_dir).sales)
+
+
+from mintscope.operators.rebuild import rebuild_rollups  # noqa: E402
+
+
+def rollups_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild every stored rollup and dashboard dataset; rows written per dataset."""
+    db = _db(spark, tables_dir)
+    return rebuild_rollups(spark, db, f"{new_run_dir(spark, 'rollups_full_rebuild')}/rollups")

@@ -1,0 +1,59 @@
+"""Full rebuild of every stored rollup and dashboard dataset.
+
+Each dataset is recomputed from the whole of the current tables and
+replaces its earlier version, partitioned by bucket day.  The dashboard
+views are built from the rollups just written, so no rollup is computed
+twice.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from mintscope import sinks
+from mintscope.plans import datasets, rollups
+from mintscope.sources.warehouse import Warehouse
+
+DATASETS = [
+    "collections_daily",
+    "collections_daily_all_symbols",
+    "assets_daily",
+    "collection_traders_daily",
+    "collection_traders_weekly",
+    "collections_daily_view",
+    "assets_daily_view",
+]
+
+
+def rebuild_rollups(spark: SparkSession, db: Warehouse, target_dir: str) -> DataFrame:
+    """Rewrite the seven datasets under ``target_dir``; one row per dataset with its row count."""
+    root = target_dir.rstrip("/")
+    stored: dict[str, DataFrame] = {}
+
+    def put(name: str, df: DataFrame, columns: list[str]) -> None:
+        path = f"{root}/{name}"
+        sinks.write_rollup(df, path, mode="overwrite")
+        stored[name] = sinks.read_stored(spark, path, columns, df.schema)
+
+    traders = rollups.TRADERS_COLUMNS + rollups.TRADERS_SKETCH_COLUMNS
+    put("collections_daily", rollups.collections_daily(db.sales), rollups.COLLECTIONS_DAILY_COLUMNS)
+    put(
+        "collections_daily_all_symbols",
+        rollups.collections_daily_all_symbols(db.sales),
+        rollups.COLLECTIONS_DAILY_COLUMNS,
+    )
+    put("assets_daily", rollups.assets_daily(db.sales), rollups.ASSETS_DAILY_COLUMNS)
+    put("collection_traders_daily", rollups.collection_traders_daily(db.sales, keep_sketches=True), traders)
+    put("collection_traders_weekly", rollups.collection_traders_weekly(db.sales, keep_sketches=True), traders)
+    put(
+        "collections_daily_view",
+        datasets.collections_daily_view(db, stored["collections_daily_all_symbols"]),
+        datasets.COLLECTIONS_VIEW_COLUMNS,
+    )
+    put(
+        "assets_daily_view",
+        datasets.assets_daily_view(db, stored["assets_daily"]),
+        datasets.ASSETS_VIEW_COLUMNS,
+    )
+    counts = [(name, stored[name].count()) for name in DATASETS]
+    return spark.createDataFrame(counts, "dataset string, rows bigint")

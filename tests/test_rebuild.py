@@ -1,0 +1,15 @@
+"""The full rebuild writes every dataset with the rows of its own query."""
+
+from mintscope import jobs
+from mintscope.operators.rebuild import DATASETS, rebuild_rollups
+
+
+def test_rebuild_counts_match_each_dataset(spark, data_dir, scratch):
+    tables = f"{data_dir}/sf0.01"
+    db = jobs._db(spark, tables)
+    first = {r.dataset: r.rows for r in rebuild_rollups(spark, db, scratch).collect()}
+    assert list(first) == DATASETS
+    for name in DATASETS:
+        assert first[name] == getattr(jobs, name)(spark, tables).count(), name
+    again = {r.dataset: r.rows for r in rebuild_rollups(spark, db, scratch).collect()}
+    assert again == first
