@@ -9,12 +9,30 @@ folders: ``nft_sales``, ``nft_assets``, ``nft_collections``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mintscope import sinks
+from mintscope.functions.timebucket import day_bucket
+from mintscope.operators import constraints, loads
+from mintscope.operators import refresh as refresh_ops
+from mintscope.operators.bulk_load import load_exports
+from mintscope.operators.components import trade_network_components as _components
+from mintscope.operators.ingest import WarehouseStore, ingest_pages
+from mintscope.operators.rebuild import rebuild_rollups
 from mintscope.plans import analytics, datasets, reports, rollups
+from mintscope.plans import forecast as _forecast
+from mintscope.plans import holding as _holding
+from mintscope.plans import pricing as _pricing
+from mintscope.plans.common import DEFAULT_AS_OF
 from mintscope.session import configure, new_run_dir
-from mintscope.sources.warehouse import read_warehouse
+from mintscope.sources import event_pages as feed
+from mintscope.sources.csv_exports import load_csv_tables
+from mintscope.sources.warehouse import read_table, read_warehouse
+from mintscope.streaming import ingest as ingest_stream
+from mintscope.streaming import rollups as rollup_streams
 
 
 def _db(spark: SparkSession, tables_dir: str):
@@ -239,11 +257,6 @@ def collection_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- feed and ingest
 
-from mintscope.operators import constraints, loads  # noqa: E402
-from mintscope.operators.ingest import WarehouseStore, ingest_pages, load_batch  # noqa: E402
-from mintscope.sources import event_pages as feed  # noqa: E402
-from mintscope.sources.warehouse import read_table  # noqa: E402
-
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
@@ -361,8 +374,6 @@ def ingest_event_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_touched_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: sales an ingest run appended, ETH among them, and collections."""
-    from pyspark.sql import functions as F
-    from mintscope.functions.timebucket import day_bucket
 
     _, appended = _ingested(spark, tables_dir, "days_touched_by_feed")
     return appended.groupBy(day_bucket("time").alias("day")).agg(
@@ -378,10 +389,8 @@ def warehouse_constraint_check(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- rollup refresh
 
-from mintscope.operators import refresh as refresh_ops  # noqa: E402
-from mintscope.plans.common import DEFAULT_AS_OF  # noqa: E402
 
-# Reference time of the refresh jobs: the feed reaches into January 2022.
+# As-of time of the refresh jobs: the feed reaches into January 2022.
 REFRESH_AS_OF = "2022-01-02T12:00:00"
 
 
@@ -415,8 +424,6 @@ def refresh_assets_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Only days that received sales in this run are recomputed.
     """
-    from pyspark.sql import functions as F
-    from mintscope.functions.timebucket import day_bucket
 
     store, path, appended = _stored_then_ingested(
         spark, tables_dir, "refresh_assets_daily", rollups.assets_daily,
@@ -449,9 +456,6 @@ def collections_daily_realtime(spark: SparkSession, tables_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- streams
 
-from mintscope.streaming import ingest as ingest_stream  # noqa: E402
-from mintscope.streaming import rollups as rollup_streams  # noqa: E402
-
 
 def _source(tables_dir: str, name: str) -> tuple[str, str | None]:
     """Folder to stream and the file-name filter for table ``name``.
@@ -459,8 +463,6 @@ def _source(tables_dir: str, name: str) -> tuple[str, str | None]:
     A table stored as a single ``<name>.parquet`` file streams its folder
     filtered to that file; a ``<name>`` folder streams whole.
     """
-    import os
-
     root = tables_dir.rstrip("/")
     if os.path.isfile(f"{root}/{name}.parquet"):
         return root, f"{name}.parquet"
@@ -509,8 +511,6 @@ def ingest_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- trading graph
 
-from mintscope.operators.components import trade_network_components as _components  # noqa: E402
-
 
 def trade_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts grouped into connected trading circles."""
@@ -519,9 +519,6 @@ def trade_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- estimates
 
-from mintscope.plans import forecast as _forecast  # noqa: E402
-from mintscope.plans import pricing as _pricing  # noqa: E402
-
 
 def collection_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection, ETH sale counts forecast for the seven days after the data."""
@@ -535,9 +532,6 @@ def asset_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- bulk load
 
-from mintscope.operators.bulk_load import load_exports  # noqa: E402
-from mintscope.sources.csv_exports import load_csv_tables  # noqa: E402
-
 
 def warehouse_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check and write the four exports under ``tables_dir`` into a new warehouse.
@@ -545,8 +539,6 @@ def warehouse_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     Exports stored as Parquet are read with the declared schemas; a folder
     of CSV exports is read with :func:`load_csv_tables`.
     """
-    import os
-
     configure(spark)
     if all(os.path.exists(f"{tables_dir}/{n}.parquet") for n in ("nft_accounts", "nft_sales")):
         exports = {name: read_table(spark, tables_dir, name) for name in ("nft_accounts", "nft_collections", "nft_assets", "nft_sales")}
@@ -563,17 +555,11 @@ def collection_comparison_series(spark: SparkSession, tables_dir: str) -> DataFr
     return datasets.collection_comparison_series(db, slugs, "2021-09-01", "2021-10-31", "daily")
 
 
-from mintscope.plans import holding as _holding  # noqa: E402
-
-
 def asset_holding_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per collection and month: how long assets were held before each resale."""
     return _holding.asset_holding_periods(_db(spark, tables_dir).sales)
 
 
-from mintscope.operators.rebuild import rebuild_rollups  # noqa: E402
-
-
 def rollups_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild every stored rollup and dashboard dataset; rows written per dataset."""
     db = _db(spark, tables_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mintscope.functions.timebucket import interval_before, to_utc_timestamp_literal
 from mintscope.sources.warehouse import SALE_DATE
 
-# Default reference time of relative queries: the data covers 2021.
+# Default as-of time of relative queries: the data covers 2021.
 DEFAULT_AS_OF = datetime(2022, 1, 1, tzinfo=timezone.utc)
 
 

@@ -1,4 +1,4 @@
-"""Forecast and price model judged on held-out data against simple baselines."""
+"""Forecast and price model measured on held-out data against simple baselines."""
 
 import math
 from datetime import datetime
