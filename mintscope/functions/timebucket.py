@@ -54,6 +54,12 @@ def time_bucket(width: str | int, ts: Column | str) -> Column:
     return F.timestamp_micros(micros - offset)
 
 
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of ``ts``, whatever the session time zone."""
+    micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+
+
 def day_bucket(ts: Column | str) -> Column:
     """Midnight UTC of the day holding ``ts``."""
     return time_bucket("1 day", ts)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from mintscope.functions.timebucket import utc_date
 from mintscope import sinks
 from mintscope.operators import loads
 from mintscope.operators.keys import check_new_keys
@@ -106,7 +107,7 @@ def load_batch(store: WarehouseStore, staged: DataFrame, paged: bool) -> DataFra
         store.append("nft_assets", assets.drop("added_page"))
 
     db = store.read()
-    days = [r[0] for r in staged.select(F.to_date("event_time")).distinct().collect()]
+    days = [r[0] for r in staged.select(utc_date("event_time")).distinct().collect()]
     sales = loads.new_sales(staged, db, assets, paged, stored_days=days).checkpoint(eager=True)
     if not sales.isEmpty():
         store.append("nft_sales", sales)

@@ -14,7 +14,7 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintscope.functions.timebucket import day_bucket, interval_before, to_utc_timestamp_literal
+from mintscope.functions.timebucket import day_bucket, interval_before, to_utc_timestamp_literal, utc_date
 
 
 def floor_day(ts: Column) -> Column:
@@ -104,13 +104,13 @@ def refresh_stored_rollup(
         )
     fresh = build(window_sales).filter(_in_window(F.col("bucket"), lo, hi)).select(*columns)
     fresh = fresh.checkpoint(eager=True)
-    stored_days = stored.filter(_in_window(F.col("bucket"), lo, hi)).select(F.to_date("bucket").alias("d"))
+    stored_days = stored.filter(_in_window(F.col("bucket"), lo, hi)).select(utc_date("bucket").alias("d"))
     if changed_days is not None:
         stored_days = stored_days.join(
-            F.broadcast(changed_days.select(F.to_date("bucket").alias("d")).distinct()), "d", "left_semi"
+            F.broadcast(changed_days.select(utc_date("bucket").alias("d")).distinct()), "d", "left_semi"
         )
     emptied = stored_days.distinct().join(
-        fresh.select(F.to_date("bucket").alias("d")).distinct(), "d", "left_anti"
+        fresh.select(utc_date("bucket").alias("d")).distinct(), "d", "left_anti"
     )
     if emptied.isEmpty():
         if not fresh.isEmpty():

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mintscope.functions.timebucket import interval_before, to_utc_timestamp_literal
+from mintscope.functions.timebucket import interval_before, to_utc_timestamp_literal, utc_date
 from mintscope.sources.warehouse import SALE_DATE
 
 # Default as-of time of relative queries: the data covers 2021.
@@ -23,7 +23,7 @@ def time_after(sales: DataFrame, cutoff: Column) -> DataFrame:
     """Sales strictly after ``cutoff``, with a day predicate for pruning."""
     out = sales.filter(F.col("time") > cutoff)
     if SALE_DATE in sales.columns:
-        out = out.filter(F.col(SALE_DATE) >= F.to_date(cutoff))
+        out = out.filter(F.col(SALE_DATE) >= utc_date(cutoff))
     return out
 
 
@@ -31,7 +31,7 @@ def time_between(sales: DataFrame, start: Column, end: Column) -> DataFrame:
     """Sales with ``start <= time <= end``, with a day predicate for pruning."""
     out = sales.filter(F.col("time").between(start, end))
     if SALE_DATE in sales.columns:
-        out = out.filter(F.col(SALE_DATE).between(F.to_date(start), F.to_date(end)))
+        out = out.filter(F.col(SALE_DATE).between(utc_date(start), utc_date(end)))
     return out
 
 
@@ -40,7 +40,7 @@ def time_before(sales: DataFrame, end: Column, inclusive: bool = False) -> DataF
     cond = F.col("time") <= end if inclusive else F.col("time") < end
     out = sales.filter(cond)
     if SALE_DATE in sales.columns:
-        out = out.filter(F.col(SALE_DATE) <= F.to_date(end))
+        out = out.filter(F.col(SALE_DATE) <= utc_date(end))
     return out
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mintscope.functions.timebucket import utc_date
 from mintscope.sources.warehouse import SALE_DATE
 
 # Partition column of stored rollups and datasets.
@@ -24,7 +25,7 @@ def _by_day(df: DataFrame, day: str, cluster: list[str]) -> DataFrame:
 
 def write_sales(sales: DataFrame, path: str, mode: str = "append") -> None:
     """Store sales partitioned by UTC day, clustered on collection and asset."""
-    out = sales.withColumn(SALE_DATE, F.to_date("time"))
+    out = sales.withColumn(SALE_DATE, utc_date("time"))
     (
         _by_day(out, SALE_DATE, ["collection_id", "asset_id", "time"])
         .write.mode(mode)
@@ -46,7 +47,7 @@ def write_rollup(
     With ``mode='overwrite'`` and ``dynamic=True`` semantics (see
     :func:`replace_buckets`) only the written days are replaced.
     """
-    out = rollup.withColumn(BUCKET_DATE, F.to_date(bucket))
+    out = rollup.withColumn(BUCKET_DATE, utc_date(bucket))
     (
         _by_day(out, BUCKET_DATE, [bucket])
         .write.mode(mode)
@@ -57,7 +58,7 @@ def write_rollup(
 
 def replace_buckets(rollup: DataFrame, path: str, bucket: str = "bucket") -> None:
     """Overwrite only the bucket days present in ``rollup``; others stay."""
-    out = rollup.withColumn(BUCKET_DATE, F.to_date(bucket))
+    out = rollup.withColumn(BUCKET_DATE, utc_date(bucket))
     (
         _by_day(out, BUCKET_DATE, [bucket])
         .write.mode("overwrite")

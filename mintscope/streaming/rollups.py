@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from mintscope import schemas, sinks
-from mintscope.functions.timebucket import time_bucket
+from mintscope.functions.timebucket import time_bucket, utc_date
 from mintscope.plans import rollups
 from mintscope.plans.common import paid_in
 
@@ -83,7 +83,7 @@ def merge_changed_groups(spark: SparkSession, changed: DataFrame, path: str, spe
     changed = changed.select(*spec.stored_columns).checkpoint(eager=True)
     if changed.isEmpty():
         return
-    days = changed.select(F.to_date("bucket").alias(sinks.BUCKET_DATE)).distinct()
+    days = changed.select(utc_date("bucket").alias(sinks.BUCKET_DATE)).distinct()
     try:
         stored = spark.read.parquet(path)
     except AnalysisException:

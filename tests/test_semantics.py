@@ -1,6 +1,6 @@
 """Edge cases of buckets, ordered values, thresholds and filters, on small made-up rows."""
 
-from datetime import datetime
+from datetime import datetime, timezone
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -128,3 +128,32 @@ def test_end_date_noon_counts_in_series_not_in_top_items(spark):
     assert [(r.price, r.sold) for r in items] == [(2.0, datetime(2021, 10, 30, 12))]
     weekly = datasets.collection_comparison_series(db, ["s"], "2021-10-25", "2021-10-31", "weekly")
     assert [(r.bucket, r["volume (count)"]) for r in weekly.collect()] == [(datetime(2021, 10, 25), 2)]
+
+
+def test_partitions_are_utc_days_in_any_session_zone(spark, scratch, data_dir):
+    from mintscope import sinks
+    from mintscope.plans.common import recent
+    from mintscope.sources.warehouse import read_table
+
+    rows = [sale(1, datetime(2021, 10, 1, 3)), sale(2, datetime(2021, 9, 30, 23))]
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame(
+            [(r[0], datetime(2021, 10, 1, 3, tzinfo=timezone.utc) if r[0] == 1 else datetime(2021, 9, 30, 23, tzinfo=timezone.utc)) + r[2:] for r in rows],
+            schemas.SALES,
+        )
+        sinks.write_sales(df, f"{scratch}/nft_sales", mode="overwrite")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    import os
+
+    assert sorted(d for d in os.listdir(f"{scratch}/nft_sales") if d.startswith("sale_date")) == [
+        "sale_date=2021-09-30", "sale_date=2021-10-01"
+    ]
+    full = read_table(spark, f"{data_dir}/sf0.01", "nft_sales").drop("sale_date")
+    sinks.write_sales(full, f"{scratch}/copy/nft_sales", mode="overwrite")
+    stored = read_table(spark, f"{scratch}/copy", "nft_sales")
+    pruned = recent(stored, "2022-01-01T00:00:00", "1 month")
+    assert pruned.count() == recent(full, "2022-01-01T00:00:00", "1 month").count()
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(sale_date" in plan and ">= 2021-12-01)" in plan
