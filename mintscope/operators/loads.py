@@ -18,7 +18,6 @@ before the shuffle, so a hot address or asset does not gather in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -185,6 +184,14 @@ def _settle_page_local(cands: DataFrame, paged: bool) -> DataFrame:
     return per_url.unionByName(no_url)
 
 
+def _same_assets(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two settled sets hold the same (page, asset) pairs."""
+    keys = ["page_id", "asset_id"]
+    left = a.select(*keys, F.lit(True).alias("_a"))
+    right = b.select(*keys, F.lit(True).alias("_b"))
+    return left.join(right, keys, "full_outer").filter(F.col("_a").isNull() | F.col("_b").isNull()).isEmpty()
+
+
 def settle_assets(cands: DataFrame, paged: bool) -> DataFrame:
     """Winning new assets of a batch; with ``paged`` exactly as if pages ran in order.
 
@@ -214,10 +221,7 @@ def settle_assets(cands: DataFrame, paged: bool) -> DataFrame:
             .drop("_id_page", "_url_page")
         )
         nxt = _settle_page_local(open_cands, paged).checkpoint(eager=True)
-        keys = ["page_id", "asset_id"]
-        if nxt.select(keys).exceptAll(accepted.select(keys)).isEmpty() and accepted.select(
-            keys
-        ).exceptAll(nxt.select(keys)).isEmpty():
+        if _same_assets(accepted, nxt):
             return nxt
         accepted = nxt
 
@@ -405,16 +409,6 @@ def sales_by_natural_key(sales: DataFrame, collections: DataFrame, accounts: Dat
     return out.select(*NATURAL_SALE_COLUMNS)
 
 
-@dataclass
-class LoadResult:
-    """Rows appended to each table by one batch."""
-
-    accounts: DataFrame
-    collections: DataFrame
-    assets: DataFrame
-    sales: DataFrame
-
-
 def check_accounts(new_rows: DataFrame, accounts: DataFrame) -> None:
     """Fail on an id collision among new accounts."""
     check_new_keys(new_rows, accounts)
