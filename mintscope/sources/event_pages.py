@@ -119,6 +119,18 @@ def spread_pages(pages: DataFrame) -> DataFrame:
     return pages.repartition(cores, "page_id")
 
 
+def is_json_document(text: Column | str) -> Column:
+    """``text`` is one JSON value with nothing but whitespace after it.
+
+    Spark's JSON functions read the first value and ignore what follows, so
+    the text must also end where that value ends.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    value = F.get_json_object(text, "$")
+    trimmed = F.regexp_replace(text, r"\s+$", "")
+    return F.coalesce(value.isNotNull() & (F.right(trimmed, F.lit(1)) == F.right(value, F.lit(1))), F.lit(False))
+
+
 def _try_cast(value: Column, type_name: str) -> Column:
     """``value`` cast to ``type_name``, NULL where it does not convert."""
     return value.try_cast(type_name)
@@ -208,7 +220,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     stored.  Other events and unknown keys are never checked.
     """
     pages = spread_pages(pages)
-    is_json = F.get_json_object("body", "$").isNotNull()
+    is_json = is_json_document("body")
     has_events = F.json_array_length(F.get_json_object("body", "$.asset_events")).isNotNull()
     page_reason = (
         F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_status"))
@@ -315,7 +327,7 @@ def backfill_progress(pages: DataFrame) -> DataFrame:
     last_time = F.when(_matches(created, ISO_TIME), _try_cast(created, "timestamp"))
     return (
         pages.filter(
-            F.get_json_object("body", "$").isNotNull()
+            is_json_document("body")
             & F.json_array_length(F.get_json_object("body", "$.asset_events")).isNotNull()
         )
         .select("page_id", "fetched_at", F.size(events).alias("event_count"), last_time.alias("last_event_time"))

@@ -144,6 +144,8 @@ def test_invalid_pages_are_rejected(spark):
         (6, 200, json.dumps({"detail": "no events here"})),
         (7, 200, json.dumps({"asset_events": [event(event_type="offer_entered", auction_type="x")]})),
         (8, 200, json.dumps({"asset_events": [event(quantity="1.5")]})),
+        (9, 200, json.dumps({"asset_events": [event()]}) + " trailing text"),
+        (10, 200, json.dumps({"asset_events": [event()]}) + "\n  "),
     ]
     pages = spark.createDataFrame(
         [(p, None, None, s, b) for p, s, b in bodies],
@@ -151,10 +153,11 @@ def test_invalid_pages_are_rejected(spark):
     )
     got = {r.page_id: r.reason for r in feed.validate_pages(pages).collect()}
     assert got == {2: "invalid_value", 3: "missing_key", 4: "malformed_json", 5: "http_status",
-                   6: "no_events", 8: "invalid_value"}
+                   6: "no_events", 8: "invalid_value", 9: "malformed_json"}
     staged = feed.stage_sale_events(pages).collect()
-    assert [(r.page_id, r.total_price, r.collection_url) for r in staged] == [
-        (1, 1.0, "https://marketplace.example/collection/s")
+    assert sorted((r.page_id, r.total_price, r.collection_url) for r in staged) == [
+        (1, 1.0, "https://marketplace.example/collection/s"),
+        (10, 1.0, "https://marketplace.example/collection/s"),
     ]
 
 
