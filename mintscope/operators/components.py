@@ -1,20 +1,28 @@
-"""Connected components of the account trading graph.
-
-Accounts are nodes; a sale between two different known accounts is an
-undirected edge.  Labels start as each node's own id and repeatedly take
-the smallest label among a node's neighbours, followed by a pointer jump
-(a node adopts its label's label), until nothing changes.  Every round is
-a handful of joins and grouped minimums over the edge list, which Spark
-spreads by key; a hot account's edges are combined map-side by the
-``min`` aggregate, and its skewed join partition is split by adaptive
-execution.  Each round's labels are checkpointed to cut the lineage.
+"""Connected components of a graph, and the circles of accounts that trade.
+
+The edge list is rewritten until every component is a star around its
+smallest node, by two alternating steps.  In the *large star* step each node
+links its larger neighbours to the smallest node it sees; in the *small star*
+step it links its smaller neighbours and itself to the smallest of them.
+Paths shrink by about half each time, so a chain of a thousand links needs a
+dozen rounds, whatever the order of its ids.
+
+A round is two grouped minimums (combined before the shuffle) and two joins
+of the edges with one row per node.  A node with very many edges makes one
+join partition large; adaptive execution splits that partition, because the
+other side has one row for the node.  Each round's edges are checkpointed,
+which cuts the lineage and survives lost executors.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 
 def trade_edges(sales: DataFrame) -> DataFrame:
     """Distinct undirected edges ``(src < dst)`` between sellers and winners."""
@@ -26,41 +34,67 @@ def trade_edges(sales: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, label)`` where label is the smallest node id of the component."""
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+def _large_star(edges: DataFrame) -> DataFrame:
+    """``edges`` are ``(src < dst)``; larger neighbours move to the smallest node in sight."""
+    # A node's smallest neighbour is below it only where it is some edge's dst.
+    lowest = edges.groupBy(F.col("dst").alias("src")).agg(F.min("src").alias("low"))
+    return edges.join(lowest, "src", "left").select(
+        F.coalesce("low", "src").alias("src"), "dst"
+    ).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours move to the smallest of these."""
+    lowest = edges.groupBy("dst").agg(F.min("src").alias("low"))
+    moved = edges.join(lowest, "dst").filter(F.col("src") != F.col("low"))
+    return (
+        moved.select(F.col("low").alias("src"), F.col("src").alias("dst"))
+        .unionByName(lowest.select(F.col("low").alias("src"), "dst"))
+        .distinct()
+    )
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Changes whenever the set of edges does."""
+    return tuple(
+        edges.agg(
+            F.count(F.lit(1)),
+            F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)")),
+            F.bit_xor(F.xxhash64("dst", "src")),
+        ).first()
+    )
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` per node of ``edges (src, dst)``; the label is its component's smallest node.
+
+    Loops, repeated edges and either direction are fine; edges with a null end are ignored.
+    """
+    s, d = F.col("src"), F.col("dst")
+    current = (
+        edges.select(F.least(s, d).alias("src"), F.greatest(s, d).alias("dst"))
+        .filter(s.isNotNull() & d.isNotNull())
+        .distinct()
         .checkpoint(eager=True)
     )
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("label")
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        neighbour_min = (
-            both.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy(F.col("src").alias("node"))
-            .agg(F.min("label").alias("nl"))
-        )
-        stepped = labels.join(neighbour_min, "node").select(
-            "node", F.least("label", "nl").alias("label")
-        )
-        jumped = (
-            stepped.alias("a")
-            .join(stepped.alias("b"), F.col("a.label") == F.col("b.node"), "left")
-            .select(
-                F.col("a.node").alias("node"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-            .checkpoint(eager=True)
-        )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").filter(
-            F.col("label") != F.col("old")
-        )
-        labels = jumped
-        if changed.isEmpty():
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
+    loops = current.filter(s == d).select("src")
+    current = current.filter(s != d)
+    seen, rounds = _fingerprint(current), 0
+    while seen[0]:
+        current = _small_star(_large_star(current)).checkpoint(eager=True)
+        rounds += 1
+        now = _fingerprint(current)
+        log.info("components: round %d left %d edges", rounds, now[0])
+        if now == seen:
+            break
+        seen = now
+    return (
+        current.select(F.col("dst").alias("node"), F.col("src").alias("label"))
+        .unionByName(current.select(s.alias("node"), s.alias("label")))
+        .unionByName(loops.select(s.alias("node"), s.alias("label")))
+        .groupBy("node")
+        .agg(F.min("label").alias("label"))
+    )
 
 
 def trade_network_components(sales: DataFrame) -> DataFrame:
