@@ -146,7 +146,7 @@ def choose_landmarks(toxic: list[set[str]], clean: list[set[str]], most: int = L
     """
     common = Counter(gram for words in clean for gram in {g for w in words for g in _grams(w)})
     counts = Counter(gram for words in toxic for gram in {g for w in words for g in _grams(w)})
-    rate, least = 3 * len(toxic) / max(1, len(clean)), max(2, SUPPORT * len(toxic))
+    rate, least = 10 * len(toxic) / max(1, len(clean)), max(2, SUPPORT * len(toxic))
     telling = {gram for gram, n in counts.items() if n - rate * common[gram] >= least}
     left = [[own for w in words if (own := _grams(w) & telling)] for words in toxic]
     chosen: list[str] = []
