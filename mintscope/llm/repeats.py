@@ -176,7 +176,7 @@ def piece_texts(docs: DataFrame, pieces: DataFrame, unit: Unit) -> DataFrame:
 
 
 def search_pieces(texts: DataFrame, unit: Unit, search: Callable[..., list[list[tuple[int, int]]]]) -> DataFrame:
-    """``(key, content, spans)``: what ``search`` returns for the pieces of whole keys, some ``INDEX_UNITS`` at a time.
+    """``(key, content, first_doc, first_start, spans)``: what ``search`` returns for the pieces of whole keys, some ``INDEX_UNITS`` at a time.
 
     ``search`` gets the pieces' unit hashes in one array, the units before each piece, and the
     pieces' columns ``key``, ``doc``, ``start`` and ``copies``.
@@ -195,7 +195,8 @@ def search_pieces(texts: DataFrame, unit: Unit, search: Callable[..., list[list[
             spans = [[{"start": a, "end": b} for a, b in own] for own in search(codes, before, columns)]
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
             return pa.RecordBatch.from_arrays(
-                [chunk.column("key"), chunk.column("content"), pa.array(spans, pa.list_(span))], names=["key", "content", "spans"]
+                [*(chunk.column(name) for name in ("key", "content", "doc", "start")), pa.array(spans, pa.list_(span))],
+                names=["key", "content", "first_doc", "first_start", "spans"],
             )
 
         size = 0
@@ -215,7 +216,7 @@ def search_pieces(texts: DataFrame, unit: Unit, search: Callable[..., list[list[
         if held:
             yield out(pa.Table.from_batches(held))
 
-    return texts.repartition("key").sortWithinPartitions("key").mapInArrow(run, f"key long, content long, spans {SPANS}")
+    return texts.repartition("key").sortWithinPartitions("key").mapInArrow(run, f"key long, content long, first_doc long, first_start long, spans {SPANS}")
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:

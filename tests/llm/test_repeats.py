@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from mintscope.llm import repeats, substrings
+from mintscope.llm import repeats, substrings, suffixes
 from mintscope.llm.substrings import FmIndex, remove_repeated_passages, repeated_windows
 
 
@@ -60,3 +60,40 @@ def test_odd_rows_of_passages(odd_docs, no_docs):
     wanted = _without_passages([r.text for r in rows], 35)
     assert got == sorted((r.doc_id or 0, *w) for r, w in zip(rows, wanted, strict=True))
     assert remove_repeated_passages(no_docs).count() == 0
+
+
+@pytest.mark.parametrize("codes", [1, 2, 5, 200])
+def test_suffixes_are_sorted(monkeypatch, codes):
+    monkeypatch.setattr(suffixes.BucketQueue.__init__, "__defaults__", (50,))  # most of it on disk
+    rng = np.random.default_rng(codes)
+    text = np.append(rng.integers(1, codes + 1, 400), 0).astype(np.int16)
+    text[100:180] = text[200:280]
+    assert suffixes.sort_suffixes(text, 400).tolist() == sorted(range(401), key=lambda i: text[i:].tolist())
+
+
+def _without_earlier(docs, length):
+    first = {}
+    for i, text in sorted(docs):
+        for k in range(len(text) - length + 1):
+            first.setdefault(text[k : k + length], (i, k))
+    out = []
+    for i, text in docs:
+        gone = {k + j for k in range(len(text) - length + 1) if first[text[k : k + length]] != (i, k) for j in range(length)}
+        out.append((i, len(text), len(gone), sum(k - 1 not in gone for k in gone), bytes(b for k, b in enumerate(text) if k not in gone)))
+    return out
+
+
+@pytest.mark.parametrize("seed, index_units", [(3, 1_500_000), (4, 100)])
+def test_strings(spark, monkeypatch, seed, index_units):
+    monkeypatch.setattr(repeats, "INDEX_UNITS", index_units)
+    docs = made_up_docs(seed)
+    random.Random(seed).shuffle(docs)
+    got = suffixes.remove_earlier_strings(spark.createDataFrame(docs, "doc_id long, text string").repartition(3)).collect()
+    assert sorted((r.doc_id, r.n_units, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(_without_earlier([(i, t.encode()) for i, t in docs], 100))
+
+
+def test_odd_rows_of_strings(odd_docs, no_docs):
+    rows = [(-1 if r.doc_id is None else r.doc_id, (r.text or "").encode()) for r in odd_docs.collect()]
+    got = suffixes.remove_earlier_strings(odd_docs).collect()
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_units, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(_without_earlier(rows, 100))
+    assert suffixes.remove_earlier_strings(no_docs).count() == 0
