@@ -9,7 +9,6 @@ folders: ``nft_sales``, ``nft_assets``, ``nft_collections``,
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +26,7 @@ from mintscope.plans import forecast as _forecast
 from mintscope.plans import holding as _holding
 from mintscope.plans import pricing as _pricing
 from mintscope.plans.common import DEFAULT_AS_OF
-from mintscope.session import configure, new_run_dir
+from mintscope.session import configure, new_run_dir, path_kind
 from mintscope.sources import event_pages as feed
 from mintscope.sources.csv_exports import load_csv_tables
 from mintscope.sources.warehouse import read_table, read_warehouse
@@ -457,22 +456,23 @@ def collections_daily_realtime(spark: SparkSession, tables_dir: str) -> DataFram
 # ---------------------------------------------------------------- streams
 
 
-def _source(tables_dir: str, name: str) -> tuple[str, str | None]:
+def _source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
     """Folder to stream and the file-name filter for table ``name``.
 
     A table stored as a single ``<name>.parquet`` file streams its folder
-    filtered to that file; a ``<name>`` folder streams whole.
+    filtered to that file; a ``<name>.parquet`` or ``<name>`` folder streams whole.
     """
     root = tables_dir.rstrip("/")
-    if os.path.isfile(f"{root}/{name}.parquet"):
+    kind = path_kind(spark, f"{root}/{name}.parquet")
+    if kind == "file":
         return root, f"{name}.parquet"
-    return f"{root}/{name}", None
+    return (f"{root}/{name}.parquet" if kind else f"{root}/{name}"), None
 
 
 def _streamed(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
     configure(spark)
     run = new_run_dir(spark, f"{spec.name}_stream")
-    source, name_filter = _source(tables_dir, "nft_sales")
+    source, name_filter = _source(spark, tables_dir, "nft_sales")
     query = rollup_streams.start_rollup_stream(
         spark, source, f"{run}/{spec.name}", f"{run}/checkpoint", spec, file_filter=name_filter
     )
@@ -499,7 +499,7 @@ def ingest_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales appended by streaming the landed pages into a copy of the warehouse."""
     run, store = _run_copy(spark, tables_dir, "ingest_event_stream")
     before = store.table("nft_sales").select("id", "time").checkpoint(eager=True)
-    source, name_filter = _source(tables_dir, "event_pages")
+    source, name_filter = _source(spark, tables_dir, "event_pages")
     query = ingest_stream.start_ingest_stream(
         spark, source, store, f"{run}/checkpoint", file_filter=name_filter
     )
@@ -540,7 +540,7 @@ def warehouse_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     of CSV exports is read with :func:`load_csv_tables`.
     """
     configure(spark)
-    if all(os.path.exists(f"{tables_dir}/{n}.parquet") for n in ("nft_accounts", "nft_sales")):
+    if all(path_kind(spark, f"{tables_dir}/{n}.parquet") for n in ("nft_accounts", "nft_sales")):
         exports = {name: read_table(spark, tables_dir, name) for name in ("nft_accounts", "nft_collections", "nft_assets", "nft_sales")}
     else:
         exports = load_csv_tables(spark, tables_dir)

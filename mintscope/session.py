@@ -58,3 +58,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"file"``, ``"folder"`` or None: what Spark finds at ``path``, on whatever storage it names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    storage = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not storage.exists(target):
+        return None
+    return "file" if storage.getFileStatus(target).isFile() else "folder"

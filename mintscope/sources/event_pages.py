@@ -107,28 +107,28 @@ def read_page_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def spread_pages(pages: DataFrame) -> DataFrame:
-    """Pages spread over at least as many partitions as the cluster has cores.
+    """Pages spread over the cluster's cores.
 
     Each page holds hundreds of events that are parsed several times, so a
-    few large pages in one file must not be parsed by one task.  Input that
-    already arrives in enough partitions is left as it is.
+    few large pages in one file must not be parsed by one task.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() >= cores:
-        return pages
-    return pages.repartition(cores, "page_id")
+    return pages.repartition("page_id")
 
 
 def is_json_document(text: Column | str) -> Column:
-    """``text`` is one JSON value with nothing but whitespace after it.
+    """``text`` is exactly one JSON value.
 
-    Spark's JSON functions read the first value and ignore what follows, so
-    the text must also end where that value ends.
+    Spark's parser ignores what follows the first value, so the text must
+    also be the only element of a list.
     """
     text = F.col(text) if isinstance(text, str) else text
-    value = F.get_json_object(text, "$")
-    trimmed = F.regexp_replace(text, r"\s+$", "")
-    return F.coalesce(value.isNotNull() & (F.right(trimmed, F.lit(1)) == F.right(value, F.lit(1))), F.lit(False))
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    return F.try_parse_json(text).isNotNull() & F.try_parse_json(listed).isNotNull()
+
+
+def has_event_list(text: Column | str) -> Column:
+    """``text`` is a JSON object whose ``asset_events`` is an array."""
+    return F.from_json(text, "asset_events array<string>")["asset_events"].isNotNull()
 
 
 def _try_cast(value: Column, type_name: str) -> Column:
@@ -221,7 +221,7 @@ def validate_pages(pages: DataFrame) -> DataFrame:
     """
     pages = spread_pages(pages)
     is_json = is_json_document("body")
-    has_events = F.json_array_length(F.get_json_object("body", "$.asset_events")).isNotNull()
+    has_events = has_event_list("body")
     page_reason = (
         F.when(F.coalesce(F.col("http_status") != 200, F.lit(True)), F.lit("http_status"))
         .when(~is_json, F.lit("malformed_json"))
@@ -328,7 +328,7 @@ def backfill_progress(pages: DataFrame) -> DataFrame:
     return (
         pages.filter(
             is_json_document("body")
-            & F.json_array_length(F.get_json_object("body", "$.asset_events")).isNotNull()
+            & has_event_list("body")
         )
         .select("page_id", "fetched_at", F.size(events).alias("event_count"), last_time.alias("last_event_time"))
     )

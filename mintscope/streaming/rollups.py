@@ -13,6 +13,8 @@ micro-batch leaves the table as it was.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,11 +91,10 @@ def merge_changed_groups(spark: SparkSession, changed: DataFrame, path: str, spe
     except AnalysisException:
         sinks.write_rollup(changed, path)
         return
-    kept = (
-        stored.join(F.broadcast(days), sinks.BUCKET_DATE, "left_semi")
-        .select(*spec.stored_columns)
-        .join(changed.select(*spec.key_columns), spec.key_columns, "left_anti")
-    )
+    old = stored.join(F.broadcast(days), sinks.BUCKET_DATE, "left_semi").select(*spec.stored_columns)
+    # Sales without a collection or asset form groups too, so null keys must match.
+    same_group = reduce(and_, (old[key].eqNullSafe(changed[key]) for key in spec.key_columns))
+    kept = old.join(changed, same_group, "left_anti")
     merged = kept.unionByName(changed).checkpoint(eager=True)
     sinks.replace_buckets(merged, path)
 

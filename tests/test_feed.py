@@ -182,3 +182,25 @@ def test_backfill_range_is_inclusive(spark, data_dir):
     lo, hi = times[10], times[-10]
     bounded = feed.stage_sale_events(pages, start=lo, end=hi)
     assert bounded.count() == sum(1 for t in times if lo <= t <= hi)
+
+
+def test_page_bodies_must_be_one_json_object_with_an_event_list(spark):
+    bodies = {
+        '{"asset_events": []}': None,
+        ' {"asset_events": [{"a": "]}"}]} \n': None,
+        '{"asset_events": []} {"more": 1}': "malformed_json",
+        '{"asset_events": []}}': "malformed_json",
+        "{'asset_events': []}": "malformed_json",
+        '{"asset_events": [], "a": "x\ny"}': "malformed_json",
+        '{"asset_events": [': "malformed_json",
+        "": "malformed_json",
+        '"text"': "no_events",
+        '{"asset_events": "[1]"}': "no_events",
+        '{"other": []}': "no_events",
+    }
+    pages = spark.createDataFrame(
+        [(i, None, None, 200, body) for i, body in enumerate(bodies)],
+        "page_id long, fetched_at timestamp, request_cursor string, http_status int, body string",
+    )
+    found = {r.page_id: r.reason for r in feed.validate_pages(pages).select("page_id", "reason").collect()}
+    assert [found.get(i) for i in range(len(bodies))] == list(bodies.values())
