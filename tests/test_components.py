@@ -1,5 +1,7 @@
 """Connected components against a union-find over the same edges."""
 
+import random
+
 import pytest
 
 from mintscope import jobs
@@ -47,3 +49,12 @@ def test_trade_components_match_union_find(spark, data_dir, scale):
     want = _union_find(pairs)
     got = {r.account_id: (r.component_id, r.component_size) for r in trade_network_components(db.sales).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("order", ["descending", "shuffled"])
+def test_thousand_links_in_a_chain(spark, order):
+    ids = list(range(1001, 0, -1))
+    if order == "shuffled":
+        random.Random(3).shuffle(ids)
+    edges = spark.createDataFrame(list(zip(ids, ids[1:], strict=False)), "src bigint, dst bigint")
+    assert {(r.node, r.label) for r in connected_components(edges).collect()} == {(i, 1) for i in ids}
