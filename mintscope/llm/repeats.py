@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mintscope.llm.words import PLAIN, mix, powers, text_blocks, word_hashes, word_spans
@@ -138,12 +138,27 @@ def repeated_pieces(docs: DataFrame, unit: Unit, length: int, run: int) -> DataF
     return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_only, PIECE).checkpoint()
 
 
-def piece_texts(docs: DataFrame, pieces: DataFrame, unit: Unit) -> DataFrame:
-    """One copy of each different piece: ``key``, ``content``, its first place, number of ``copies``, and ``bytes``."""
+def find_spans(
+    docs: DataFrame, pieces: DataFrame, unit: Unit, search: Callable[..., list[list[tuple[int, int]]]], alone: Column
+) -> DataFrame:
+    """``(key, content, first_doc, first_start, spans)``: the repeats in each different piece, found once.
+
+    A piece that shares its key only with exact copies has the spans ``alone`` and isn't searched.
+    """
     place = F.struct("doc", "start", "part")
     distinct = pieces.groupBy("key", "content").agg(
-        F.min(place).alias("first"), F.max("size").alias("size"), F.count(F.lit(1)).alias("copies")
+        F.min(place).alias("first"), F.max("size").alias("size"), F.max("times").alias("times"), F.count(F.lit(1)).alias("copies")
     )
+    distinct = distinct.withColumn("contents", F.count(F.lit(1)).over(Window.partitionBy("key")))
+    mixed = (F.col("contents") > 1) | (F.col("times") > 1)
+    known = distinct.filter(~mixed).select(
+        "key", "content", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"), alone.cast(SPANS).alias("spans")
+    )
+    return search_pieces(piece_texts(docs, distinct.filter(mixed), unit), unit, search).unionByName(known)
+
+
+def piece_texts(docs: DataFrame, distinct: DataFrame, unit: Unit) -> DataFrame:
+    """``key``, ``content``, first place, ``copies`` and ``bytes`` of each row of ``distinct`` pieces."""
     wanted = distinct.select("first.doc", "first.part", F.struct("key", "content", "first.start", "size", "copies").alias("piece"))
     by_doc = wanted.groupBy("doc", "part").agg(F.collect_list("piece").alias("pieces"))
 
@@ -259,11 +274,15 @@ def remove_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
     return joined.mapInArrow(cut, "doc_id long, n_units long, n_removed long, n_spans long, kept binary")
 
 
+def everything() -> Column:
+    """One span that covers a whole piece."""
+    return F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
+
+
 def spans_of_copies(pieces: DataFrame, found: DataFrame, whole: Column) -> DataFrame:
     """Spans in the documents: those of each piece's ``found`` row, or all of the piece where ``whole`` holds."""
     joined = pieces.join(found, ["key", "content"])
-    everything = F.array(F.struct(F.lit(0).cast("long").alias("start"), F.col("size").alias("end")))
-    each = joined.select("doc", "part", "start", F.explode(F.when(whole, everything).otherwise(F.col("spans"))).alias("span"))
+    each = joined.select("doc", "part", "start", F.explode(F.when(whole, everything()).otherwise(F.col("spans"))).alias("span"))
     return each.select(
         "doc", "part", (F.col("start") + F.col("span.start")).alias("start"), (F.col("start") + F.col("span.end")).alias("end")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintscope.llm.corpus import read_corpus
-from mintscope.llm.repeats import WORDS, identified, piece_texts, remove_spans, repeated_pieces, search_pieces, spans_of_copies
+from mintscope.llm.repeats import WORDS, everything, find_spans, identified, remove_spans, repeated_pieces, spans_of_copies
 
 LENGTH, RUN = 35, 8
 
@@ -40,7 +40,6 @@ class FmIndex:
 
     def __init__(self, codes: np.ndarray, depth: int):
         row = codes[suffix_order(codes, depth) - 1]  # the code before each suffix
-        self._before = np.r_[0, np.cumsum(np.bincount(codes, minlength=int(codes.max(initial=0)) + 1))]
         self._levels = []
         for level in range(int(codes.max(initial=0)).bit_length() - 1, -1, -1):
             ones = (row >> level & 1).astype(bool)
@@ -51,24 +50,23 @@ class FmIndex:
             zeros = len(row) - int(ones.sum())
             self._levels.append((level, bits, counts, zeros))
             row = np.r_[row[~ones], row[ones]]
+        # From a place below the last level to the suffixes that begin with the code.
+        all_codes = np.arange(int(codes.max(initial=0)) + 1)
+        counts = np.bincount(codes, minlength=len(all_codes))
+        self._first = np.cumsum(counts) - counts - self._place(all_codes, np.zeros_like(all_codes))
 
-    def _rank(self, code: np.ndarray, i: np.ndarray) -> np.ndarray:
-        """How often each code is among the first ``i`` of the transform."""
-        start = np.zeros_like(i)
+    def _place(self, code: np.ndarray, i: np.ndarray) -> np.ndarray:
+        """Where the first ``i`` codes of the transform that equal ``code`` end, below the last level."""
         for level, bits, counts, zeros in self._levels:
-            one = (code >> level & 1).astype(bool)
-            places = []
-            for at in (i, start):
-                below = (np.uint64(1) << (at % 64).astype(np.uint64)) - np.uint64(1)
-                ones = counts[at // 64] + np.bitwise_count(bits[at // 64] & below)
-                places.append(np.where(one, zeros + ones, at - ones))
-            i, start = places
-        return i - start
+            below = (np.uint64(1) << (i % 64).astype(np.uint64)) - np.uint64(1)
+            ones = counts[i // 64] + np.bitwise_count(bits[i // 64] & below)
+            i = np.where((code >> level & 1).astype(bool), zeros + ones, i - ones)
+        return i
 
     def extend(self, code: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix ranges after putting ``code`` before the patterns whose ranges are ``low`` to ``high``."""
-        first = self._before[code]
-        return first + self._rank(code, low), first + self._rank(code, high)
+        first = self._first[code]
+        return first + self._place(code, low), first + self._place(code, high)
 
 
 def repeated_windows(index: FmIndex, codes: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -118,7 +116,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, run: int = R
     """
     rows = identified(docs)
     pieces = repeated_pieces(rows, WORDS, length, run)
-    found = search_pieces(piece_texts(rows, pieces, WORDS), WORDS, _search(length))
+    found = find_spans(rows, pieces, WORDS, _search(length), alone=everything())
     return remove_spans(rows, spans_of_copies(pieces, found, F.lit(False)), WORDS)
 
 

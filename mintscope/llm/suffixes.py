@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintscope.llm.corpus import read_corpus
-from mintscope.llm.repeats import BYTES, identified, piece_texts, remove_spans, repeated_pieces, search_pieces, spans_of_copies
+from mintscope.llm.repeats import BYTES, find_spans, identified, remove_spans, repeated_pieces, spans_of_copies
 from mintscope.llm.substrings import suffix_order
 from mintscope.llm.words import mix, powers
 
@@ -196,7 +196,7 @@ def remove_earlier_strings(docs: DataFrame, length: int = LENGTH, run: int = RUN
     """
     rows = identified(docs)
     pieces = repeated_pieces(rows, BYTES, length, run)
-    found = search_pieces(piece_texts(rows, pieces, BYTES), BYTES, _search(length))
+    found = find_spans(rows, pieces, BYTES, _search(length), alone=F.array())
     later = (F.col("doc") != F.col("first_doc")) | (F.col("start") != F.col("first_start"))
     return remove_spans(rows, spans_of_copies(pieces, found, later), BYTES)
 
