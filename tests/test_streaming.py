@@ -6,6 +6,7 @@ import random
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from mintscope import jobs
 from mintscope.operators import loads
 from mintscope.operators.ingest import WarehouseStore, ingest_pages
@@ -14,6 +15,7 @@ from mintscope.sources import event_pages as feed
 from mintscope.streaming import ingest as ingest_stream
 from mintscope.streaming import rollups as rollup_streams
 from tests.reference import assert_same_rows, spark_rows
+from tests.small_market import small_market
 
 
 def _land(table, folder, name, mtime):
@@ -81,3 +83,14 @@ def test_ingest_stream_equals_batch(spark, data_dir, scratch):
     sa = loads.sales_by_natural_key(a.sales, a.collections, a.accounts)
     sb = loads.sales_by_natural_key(b.sales, b.collections, b.accounts)
     assert sorted(sa.collect()) == sorted(sb.collect())
+
+
+def test_groups_with_null_keys_are_replaced(spark, scratch):
+    spec = rollup_streams.COLLECTIONS_DAILY
+    sales = small_market(spark).sales.withColumn("collection_id", F.lit(None).cast("bigint")).toArrow()
+    for wave, rows in enumerate((sales.slice(0, 1), sales.slice(1, 2))):
+        _land(rows, f"{scratch}/in", f"part-{wave}", 1_600_000_000 + wave)
+    rollup_streams.start_rollup_stream(
+        spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", spec, max_files_per_trigger=1
+    ).awaitTermination()
+    assert [(r.collection_id, r.volume) for r in rollup_streams.read_rollup(spark, f"{scratch}/out", spec).collect()] == [(None, 3)]
