@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+
 from mintscope import jobs
 from mintscope.operators import loads
 from mintscope.operators.ingest import WarehouseStore, ingest_pages
