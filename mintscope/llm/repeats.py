@@ -26,7 +26,8 @@ from mintscope.session import shared_dir
 #: Units in one index, unless a single hash has more.
 INDEX_UNITS = 1_500_000
 
-PIECE = "doc long, part int, key long, content long, start long, size long, times long"
+#: ``span`` has the start in its upper half, then the size, and in the last bit whether the key is in the piece twice.
+PIECE = "doc long, part int, key long, content long, span long"
 SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -67,10 +68,10 @@ def _smallest(x: np.ndarray, width: int) -> np.ndarray:
 
 
 def cut_pieces(codes: np.ndarray, before: np.ndarray, length: int, run: int) -> dict[str, np.ndarray]:
-    """Pieces of the rows that end at ``before``: row, key, content, start, size, and how often the key is in them."""
+    """Pieces of the rows that end at ``before``: their row, key, content and span, as in ``PIECE``."""
     n, width = len(codes), length - run + 1
     if n < length:
-        return {name: np.zeros(0, np.int64) for name in ("row", "key", "content", "start", "size", "times")}
+        return {name: np.zeros(0, np.int64) for name in ("row", "key", "content", "span")}
     up, down = powers(n + 1)
     total = np.zeros(n + 1, np.uint64)
     np.cumsum(codes * up[:n], out=total[1:])
@@ -98,9 +99,7 @@ def cut_pieces(codes: np.ndarray, before: np.ndarray, length: int, run: int) ->
         "row": row[first],
         "key": least[first].view(np.int64),
         "content": content.view(np.int64),
-        "start": first - before[row[first]],
-        "size": end - first,
-        "times": 1 + again,
+        "span": (first - before[row[first]]) << 32 | (end - first) << 1 | again,
     }
 
 
@@ -112,7 +111,7 @@ def _repeated_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             continue
         if held is not None:
             batch = pa.Table.from_batches([held, batch]).combine_chunks().to_batches()[0]
-        keys, times = batch.column("key").to_numpy(), batch.column("times").to_numpy()
+        keys, times = batch.column("key").to_numpy(), 1 + (batch.column("span").to_numpy() & 1)
         first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
         size = np.diff(np.r_[first, len(keys)])
         keep = np.repeat((np.add.reduceat(times, first) > 1) | (keys[first] == known), size)
@@ -122,7 +121,11 @@ def _repeated_only(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def repeated_pieces(docs: DataFrame, unit: Unit, length: int, run: int) -> DataFrame:
-    """The pieces of ``docs``, as :func:`identified`, that may share a window with another piece or within themselves."""
+    """The pieces of ``docs``, as :func:`identified`, that may share a window with another piece or within themselves.
+
+    Columns are ``doc``, ``part``, ``key``, ``content``, ``start``, ``size`` and ``twice``, whether
+    the key is in the piece more than once.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -135,7 +138,13 @@ def repeated_pieces(docs: DataFrame, unit: Unit, length: int, run: int) -> DataF
 
     shared_dir(docs.sparkSession)
     pieces = docs.select("doc", "part", "text").mapInArrow(cut, PIECE)
-    return pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_only, PIECE).checkpoint()
+    kept = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_only, PIECE).checkpoint()
+    return kept.select(
+        *("doc", "part", "key", "content"),
+        F.shiftright("span", 32).alias("start"),
+        F.shiftright(F.col("span").bitwiseAND(2**32 - 1), 1).alias("size"),
+        (F.col("span").bitwiseAND(1) == 1).alias("twice"),
+    )
 
 
 def find_spans(
@@ -147,10 +156,10 @@ def find_spans(
     """
     place = F.struct("doc", "start", "part")
     distinct = pieces.groupBy("key", "content").agg(
-        F.min(place).alias("first"), F.max("size").alias("size"), F.max("times").alias("times"), F.count(F.lit(1)).alias("copies")
+        F.min(place).alias("first"), F.max("size").alias("size"), F.max("twice").alias("twice"), F.count(F.lit(1)).alias("copies")
     )
     distinct = distinct.withColumn("contents", F.count(F.lit(1)).over(Window.partitionBy("key")))
-    mixed = (F.col("contents") > 1) | (F.col("times") > 1)
+    mixed = (F.col("contents") > 1) | F.col("twice")
     known = distinct.filter(~mixed).select(
         "key", "content", F.col("first.doc").alias("first_doc"), F.col("first.start").alias("first_start"), alone.cast(SPANS).alias("spans")
     )
@@ -158,7 +167,10 @@ def find_spans(
 
 
 def piece_texts(docs: DataFrame, distinct: DataFrame, unit: Unit) -> DataFrame:
-    """``key``, ``content``, first place, ``copies`` and ``bytes`` of each row of ``distinct`` pieces."""
+    """``key``, ``content``, first place, ``copies`` and ``bytes`` of each row of ``distinct`` pieces.
+
+    Rows of ``docs`` that repeat id and text give their pieces again.
+    """
     wanted = distinct.select("first.doc", "first.part", F.struct("key", "content", "first.start", "size", "copies").alias("piece"))
     by_doc = wanted.groupBy("doc", "part").agg(F.collect_list("piece").alias("pieces"))
 
@@ -186,7 +198,8 @@ def piece_texts(docs: DataFrame, distinct: DataFrame, unit: Unit) -> DataFrame:
                     }
                 )
 
-    joined = docs.select("doc", "part", "text").dropDuplicates(["doc", "part"]).join(by_doc, ["doc", "part"])
+    # All columns of docs, as in remove_spans, so that both joins read one shuffle of the texts.
+    joined = docs.join(by_doc, ["doc", "part"])
     return joined.mapInArrow(extract, "key long, content long, doc long, start long, copies long, bytes binary")
 
 
@@ -214,8 +227,14 @@ def search_pieces(texts: DataFrame, unit: Unit, search: Callable[..., list[list[
                 names=["key", "content", "first_doc", "first_start", "spans"],
             )
 
-        size = 0
+        size, last = 0, None
         for batch in batches:
+            if not batch.num_rows:
+                continue
+            place = np.stack([batch.column("key").to_numpy(), batch.column("content").to_numpy()], axis=1)
+            new = np.r_[last is None or bool((place[0] != last).any()), (place[1:] != place[:-1]).any(axis=1)]
+            last = place[-1]
+            batch = batch.filter(pa.array(new))
             if not batch.num_rows:
                 continue
             held.append(batch)
@@ -231,7 +250,7 @@ def search_pieces(texts: DataFrame, unit: Unit, search: Callable[..., list[list[
         if held:
             yield out(pa.Table.from_batches(held))
 
-    return texts.repartition("key").sortWithinPartitions("key").mapInArrow(run, f"key long, content long, first_doc long, first_start long, spans {SPANS}")
+    return texts.repartition("key").sortWithinPartitions("key", "content").mapInArrow(run, f"key long, content long, first_doc long, first_start long, spans {SPANS}")
 
 
 def remove_spans(docs: DataFrame, spans: DataFrame, unit: Unit) -> DataFrame:
