@@ -284,18 +284,11 @@ def price_scaling_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.price_scaling_audit(_pages(spark, tables_dir))
 
 
-def _run_copy(spark: SparkSession, tables_dir: str, name: str, tables=None) -> tuple[str, WarehouseStore]:
-    """A new run folder holding a writable copy of the warehouse under ``warehouse``."""
+def _run_store(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, WarehouseStore]:
+    """A new run folder, and a warehouse in it that adds to the tables under ``tables_dir``."""
     configure(spark)
     run = new_run_dir(spark, name)
-    root = f"{run}/warehouse"
-    if tables is None:
-        return run, WarehouseStore.copy_of(spark, tables_dir, root)
-    return run, WarehouseStore.copy_of(spark, tables_dir, root, tables)
-
-
-def _copy(spark: SparkSession, tables_dir: str, name: str, tables=None) -> WarehouseStore:
-    return _run_copy(spark, tables_dir, name, tables)[1]
+    return run, WarehouseStore(spark, f"{run}/warehouse", base=tables_dir)
 
 
 def _one_batch(store: WarehouseStore, staged: DataFrame, upto: str) -> None:
@@ -320,7 +313,7 @@ def _one_batch(store: WarehouseStore, staged: DataFrame, upto: str) -> None:
 
 def load_new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accounts table after loading the staged events as one batch."""
-    store = _copy(spark, tables_dir, "load_new_accounts", ("nft_accounts",))
+    store = _run_store(spark, tables_dir, "load_new_accounts")[1]
     db_accounts = store.table("nft_accounts")
     staged = feed.stage_sale_events(_pages(spark, tables_dir)).checkpoint(eager=True)
     rows = loads.new_accounts(staged, db_accounts).checkpoint(eager=True)
@@ -332,7 +325,7 @@ def load_new_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_new_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collections table after loading the staged events as one batch."""
-    store = _copy(spark, tables_dir, "load_new_collections", ("nft_collections",))
+    store = _run_store(spark, tables_dir, "load_new_collections")[1]
     stored = store.table("nft_collections")
     staged = feed.stage_sale_events(_pages(spark, tables_dir)).checkpoint(eager=True)
     rows = loads.new_collections(staged, stored).checkpoint(eager=True)
@@ -344,7 +337,7 @@ def load_new_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_new_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Assets table (natural keys) after loading accounts, collections and assets."""
-    store = _copy(spark, tables_dir, "load_new_assets")
+    store = _run_store(spark, tables_dir, "load_new_assets")[1]
     _one_batch(store, feed.stage_sale_events(_pages(spark, tables_dir)), "nft_assets")
     db = store.read()
     return loads.assets_by_natural_key(db.assets, db.collections, db.accounts)
@@ -352,20 +345,20 @@ def load_new_assets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_new_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales table (natural keys) after loading the staged events as one batch."""
-    store = _copy(spark, tables_dir, "load_new_sales")
+    store = _run_store(spark, tables_dir, "load_new_sales")[1]
     _one_batch(store, feed.stage_sale_events(_pages(spark, tables_dir)), "nft_sales")
     db = store.read()
     return loads.sales_by_natural_key(db.sales, db.collections, db.accounts)
 
 
 def _ingested(spark: SparkSession, tables_dir: str, name: str):
-    store = _copy(spark, tables_dir, name)
+    store = _run_store(spark, tables_dir, name)[1]
     appended = ingest_pages(store, _pages(spark, tables_dir))
     return store, appended
 
 
 def ingest_event_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales appended by ingesting the landed pages into a copy of the warehouse."""
+    """Sales appended by ingesting the landed pages on top of the warehouse."""
     store, appended = _ingested(spark, tables_dir, "ingest_event_pages")
     db = store.read()
     return loads.sales_by_natural_key(appended, db.collections, db.accounts)
@@ -395,9 +388,9 @@ REFRESH_AS_OF = "2022-01-02T12:00:00"
 
 def _stored_then_ingested(spark: SparkSession, tables_dir: str, name: str, build, columns):
     """Store ``build`` over the given sales, then ingest the landed pages."""
-    run, store = _run_copy(spark, tables_dir, name)
+    run, store = _run_store(spark, tables_dir, name)
     path = f"{run}/{name}"
-    sinks.write_rollup(build(store.read().sales.drop("sale_date")), path)
+    sinks.write_rollup(build(store.read().sales), path)
     appended = ingest_pages(store, _pages(spark, tables_dir))
     return store, path, appended
 
@@ -496,17 +489,15 @@ def collection_traders_daily_stream(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def ingest_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales appended by streaming the landed pages into a copy of the warehouse."""
-    run, store = _run_copy(spark, tables_dir, "ingest_event_stream")
-    before = store.table("nft_sales").select("id", "time").checkpoint(eager=True)
+    """Sales appended by streaming the landed pages on top of the warehouse."""
+    run, store = _run_store(spark, tables_dir, "ingest_event_stream")
     source, name_filter = _source(spark, tables_dir, "event_pages")
     query = ingest_stream.start_ingest_stream(
         spark, source, store, f"{run}/checkpoint", file_filter=name_filter
     )
     query.awaitTermination()
     db = store.read()
-    appended = db.sales.join(before, ["id", "time"], "left_anti")
-    return loads.sales_by_natural_key(appended, db.collections, db.accounts)
+    return loads.sales_by_natural_key(store.added("nft_sales"), db.collections, db.accounts)
 
 
 # ---------------------------------------------------------------- trading graph

@@ -2,13 +2,14 @@
 
 The warehouse is a folder of Parquet tables: ``nft_accounts``,
 ``nft_collections``, ``nft_assets``, ``nft_sales`` (partitioned by UTC
-day), ``quarantine`` (rejected pages with their reason) and
-``applied_pages`` (the ledger of loaded pages).  A batch is
+day), ``quarantine`` (rejected pages with their reason),
+``applied_pages`` (the ledger of loaded pages) and ``asset_pages`` (the page
+that brought each new asset).  A batch is
 validated first; rejected pages load nothing.  The four tables are then
 appended in order, dimensions before facts, each re-read after the write
 before the next step uses it.  Parquet appends are not transactional
 across tables, so recovery is replay: loading the same pages again appends
-nothing that is already stored.
+nothing that is already stored, and what an interrupted run left out.
 """
 
 from __future__ import annotations
@@ -19,34 +20,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from mintscope import schemas, sinks
 from mintscope.functions.timebucket import utc_date
-from mintscope import sinks
 from mintscope.operators import loads
 from mintscope.operators.keys import check_new_keys
+from mintscope.session import path_kind
 from mintscope.sources import event_pages as feed
-from mintscope.sources.warehouse import Warehouse, read_table, read_warehouse
-
-TABLES = ("nft_accounts", "nft_collections", "nft_assets", "nft_sales")
+from mintscope.sources.warehouse import SALE_DATE, Warehouse, read_table
 
 # Ledger of pages whose rows were loaded.
 APPLIED = "applied_pages"
+# Page that brought each new asset, written before the asset itself.
+ASSET_PAGES = "asset_pages"
 
 
 @dataclass(frozen=True)
 class WarehouseStore:
-    """A writable warehouse folder."""
+    """A writable warehouse folder.
+
+    With ``base``, tables also have the rows stored under that folder, which is only read.
+    """
 
     spark: SparkSession
     root: str
+    base: str | None = None
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
     def read(self) -> Warehouse:
-        return read_warehouse(self.spark, self.root)
+        return Warehouse(loader=self.table)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        if self.base is None:
+            return read_table(self.spark, self.root, name)
+        stored = read_table(self.spark, self.base, name)
+        return stored.unionByName(self.added(name).select(*stored.columns))
+
+    def added(self, name: str) -> DataFrame:
+        """The rows of a table that lie in ``root`` itself."""
+        if path_kind(self.spark, self.path(name)):
+            return read_table(self.spark, self.root, name)
+        none = self.spark.createDataFrame([], schemas.TABLE_SCHEMAS[name])
+        return none.withColumn(SALE_DATE, utc_date("time")) if name == "nft_sales" else none
 
     def append(self, name: str, rows: DataFrame) -> None:
         if name == "nft_sales":
@@ -54,18 +70,6 @@ class WarehouseStore:
         else:
             sinks.write_table(rows, self.path(name), mode="append")
 
-    @classmethod
-    def copy_of(cls, spark: SparkSession, source_dir: str, root: str, tables=TABLES) -> "WarehouseStore":
-        """A new warehouse at ``root`` holding a copy of ``tables`` from ``source_dir``."""
-        store = cls(spark, root)
-        for name in tables:
-            rows = read_table(spark, source_dir, name)
-            if name == "nft_sales":
-                sinks.write_sales(rows.drop("sale_date"), store.path(name), mode="overwrite")
-            else:
-                sinks.write_table(rows, store.path(name), mode="overwrite")
-        return store
-
 
 def quarantine(store: WarehouseStore, pages: DataFrame, rejected: DataFrame) -> None:
     """Keep rejected pages whole, with their reason, beside the warehouse."""
@@ -79,6 +83,17 @@ def quarantine(store: WarehouseStore, pages: DataFrame, rejected: DataFrame) ->
         sinks.write_table(rows, store.path("quarantine"), mode="append")
 
 
+def interrupted_assets(store: WarehouseStore, staged: DataFrame, db: Warehouse) -> DataFrame:
+    """Stored assets that pages of ``staged`` brought in a run that ended before it noted them as applied.
+
+    They count only from their own page on, as if they were new.
+    """
+    pages = staged.select(F.col("page_id").alias("added_page")).distinct()
+    noted = store.spark.read.parquet(store.path(ASSET_PAGES)).join(pages, "added_page", "left_semi")
+    first = noted.groupBy("id").agg(F.min("added_page").alias("added_page"))
+    return db.assets.select("id", "collection_id").join(first, "id")
+
+
 def load_batch(store: WarehouseStore, staged: DataFrame, paged: bool) -> DataFrame:
     """Append the staged rows' new accounts, collections, assets and sales.
 
@@ -103,12 +118,17 @@ def load_batch(store: WarehouseStore, staged: DataFrame, paged: bool) -> DataFra
 
     db = store.read()
     assets = loads.new_assets(staged, db, paged).checkpoint(eager=True)
+    added = assets.select("id", "collection_id", "added_page")
+    if paged and path_kind(store.spark, store.path(ASSET_PAGES)):
+        added = added.unionByName(interrupted_assets(store, staged, db)).checkpoint(eager=True)
     if not assets.isEmpty():
+        if paged:
+            sinks.write_table(assets.select("id", "added_page"), store.path(ASSET_PAGES), mode="append")
         store.append("nft_assets", assets.drop("added_page"))
 
     db = store.read()
     days = [r[0] for r in staged.select(utc_date("event_time")).distinct().collect()]
-    sales = loads.new_sales(staged, db, assets, paged, stored_days=days).checkpoint(eager=True)
+    sales = loads.new_sales(staged, db, added, paged, stored_days=days).checkpoint(eager=True)
     if not sales.isEmpty():
         store.append("nft_sales", sales)
     return sales

@@ -14,7 +14,10 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintscope import sinks
 from mintscope.functions.timebucket import day_bucket, interval_before, to_utc_timestamp_literal, utc_date
+from mintscope.plans.common import time_within
+from mintscope.sources.warehouse import SALE_DATE
 
 
 def floor_day(ts: Column) -> Column:
@@ -34,42 +37,12 @@ def _in_window(bucket: Column, lo: Column | None, hi: Column) -> Column:
     return cond if lo is None else cond & (bucket >= lo)
 
 
-def refreshed_rollup(
-    stored: DataFrame,
-    sales: DataFrame,
-    build: Callable[[DataFrame], DataFrame],
-    lo: Column | None,
-    hi: Column,
-    changed_days: DataFrame | None = None,
-) -> DataFrame:
-    """The rollup after recomputing buckets in ``[lo, hi)`` from ``sales``.
-
-    Rows outside the window stay exactly as stored.  ``changed_days``
-    (column ``bucket``) narrows the recompute to days known to have new
-    sales; without it the whole window is recomputed.
-    """
-    t = F.col("time")
-    window_sales = sales.filter(t < hi if lo is None else (t >= lo) & (t < hi))
-    keep = ~_in_window(F.col("bucket"), lo, hi)
-    if changed_days is not None:
-        days = changed_days.select("bucket").distinct()
-        window_sales = window_sales.withColumn("bucket", day_bucket("time")).join(
-            F.broadcast(days), "bucket", "left_semi"
-        ).drop("bucket")
-        kept_in_window = stored.filter(~keep).join(F.broadcast(days), "bucket", "left_anti")
-        untouched = stored.filter(keep).unionByName(kept_in_window)
-    else:
-        untouched = stored.filter(keep)
-    fresh = build(window_sales).filter(_in_window(F.col("bucket"), lo, hi))
-    return untouched.unionByName(fresh.select(*stored.columns))
-
-
 def realtime_rollup(
     stored: DataFrame, sales: DataFrame, build: Callable[[DataFrame], DataFrame], cutoff
 ) -> DataFrame:
     """Stored buckets before ``cutoff`` plus a live aggregate of sales from it on."""
     cut = to_utc_timestamp_literal(cutoff)
-    live = build(sales.filter(F.col("time") >= cut))
+    live = build(time_within(sales, cut, None))
     return stored.filter(F.col("bucket") < cut).unionByName(live.select(*stored.columns))
 
 
@@ -85,36 +58,24 @@ def refresh_stored_rollup(
 ) -> None:
     """Rewrite the stored rollup at ``path`` for the buckets in ``[lo, hi)``.
 
-    Only bucket days that are recomputed are overwritten.  If a recomputed
-    day lost all its rows (possible only when sales were removed) the whole
-    rollup is rewritten from a checkpoint instead, so no stale day remains.
+    With ``changed_days`` (column ``bucket``) only those days are recomputed.  Other
+    days' files are left alone; a day that has no rows any more is cleared.
     """
-    from mintscope import sinks
-
     schema = build(sales.limit(0)).select(*columns).schema
-    stored = sinks.read_stored(spark, path, columns, schema)
-    t = F.col("time")
-    window_sales = sales.filter(t < hi if lo is None else (t >= lo) & (t < hi))
-    if changed_days is not None:
-        days = changed_days.select("bucket").distinct()
-        window_sales = (
-            window_sales.withColumn("_b", day_bucket("time"))
-            .join(F.broadcast(days.withColumnRenamed("bucket", "_b")), "_b", "left_semi")
-            .drop("_b")
-        )
-    fresh = build(window_sales).filter(_in_window(F.col("bucket"), lo, hi)).select(*columns)
-    fresh = fresh.checkpoint(eager=True)
-    stored_days = stored.filter(_in_window(F.col("bucket"), lo, hi)).select(utc_date("bucket").alias("d"))
-    if changed_days is not None:
-        stored_days = stored_days.join(
-            F.broadcast(changed_days.select(utc_date("bucket").alias("d")).distinct()), "d", "left_semi"
-        )
-    emptied = stored_days.distinct().join(
-        fresh.select(utc_date("bucket").alias("d")).distinct(), "d", "left_anti"
+    window_sales = time_within(sales, lo, hi)
+    stored_days = (
+        sinks.read_stored(spark, path, columns, schema)
+        .filter(_in_window(F.col("bucket"), lo, hi))
+        .select(utc_date("bucket").alias(SALE_DATE))
+        .distinct()
     )
-    if emptied.isEmpty():
-        if not fresh.isEmpty():
-            sinks.replace_buckets(fresh, path)
-        return
-    whole = refreshed_rollup(stored, sales, build, lo, hi, changed_days).checkpoint(eager=True)
-    sinks.write_rollup(whole, path, mode="overwrite")
+    if changed_days is not None:
+        # One row per calendar day.  Joined on the partition column, it prunes the scan.
+        days = F.broadcast(changed_days.select(utc_date("bucket").alias(SALE_DATE)).distinct())
+        if SALE_DATE not in sales.columns:
+            window_sales = window_sales.withColumn(SALE_DATE, utc_date("time"))
+        window_sales = window_sales.join(days, SALE_DATE, "left_semi")
+        stored_days = stored_days.join(days, SALE_DATE, "left_semi")
+    fresh = build(window_sales).filter(_in_window(F.col("bucket"), lo, hi)).select(*columns).checkpoint()
+    emptied = stored_days.join(fresh.select(utc_date("bucket").alias(SALE_DATE)), SALE_DATE, "left_anti")
+    sinks.replace_buckets(fresh, path, emptied=emptied.checkpoint())

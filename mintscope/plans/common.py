@@ -44,6 +44,15 @@ def time_before(sales: DataFrame, end: Column, inclusive: bool = False) -> DataF
     return out
 
 
+def time_within(sales: DataFrame, start: Column | None, end: Column | None) -> DataFrame:
+    """Sales with ``start <= time < end``, with a day predicate for pruning; None leaves a side open."""
+    by_day = SALE_DATE in sales.columns
+    if start is not None:
+        sales = sales.filter(F.col("time") >= start)
+        sales = sales.filter(F.col(SALE_DATE) >= utc_date(start)) if by_day else sales
+    return sales if end is None else time_before(sales, end)
+
+
 def recent(sales: DataFrame, as_of, lookback: str) -> DataFrame:
     """Sales with ``time > as_of - lookback``; no upper bound."""
     return time_after(sales, lookback_start(as_of, lookback))

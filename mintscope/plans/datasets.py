@@ -15,7 +15,7 @@ from mintscope.functions.links import image_link
 from mintscope.functions.timebucket import time_bucket, to_utc_timestamp_literal, width_micros
 from mintscope.plans import sqltext
 from mintscope.plans.analytics import collection_slug
-from mintscope.plans.common import paid_in, time_before
+from mintscope.plans.common import paid_in, time_before, time_within
 from mintscope.plans.rollups import (
     assets_daily,
     collection_traders,
@@ -113,9 +113,8 @@ def collection_comparison_series(
         F.col("id").alias("collection_id"), "slug"
     )
     # A bucket in [lo, hi] only holds sales with lo <= time < hi + width.
-    sales = db.sales.filter(
-        (F.col("time") >= lo) & (F.unix_micros("time") < F.unix_micros(hi) + width_micros(width))
-    ).join(wanted.select("collection_id"), "collection_id", "left_semi")
+    end = F.timestamp_micros(F.unix_micros(hi) + width_micros(width))
+    sales = time_within(db.sales, lo, end).join(wanted.select("collection_id"), "collection_id", "left_semi")
     return (
         collection_traders(sales, width)
         .filter(F.col("bucket").between(lo, hi))
@@ -171,10 +170,7 @@ def popular_collections(
     Always ranked from the daily traders rollup, whatever grain is shown.
     """
     lo, hi = _day_literal(start), _day_literal(end)
-    sales = db.sales.filter(
-        (F.col("time") >= lo)
-        & (F.unix_micros("time") < F.unix_micros(hi) + width_micros("1 day"))
-    )
+    sales = time_within(db.sales, lo, F.timestamp_micros(F.unix_micros(hi) + width_micros("1 day")))
     daily = (
         paid_in(sales, "ETH")
         .groupBy(time_bucket("1 day", "time").alias("bucket"), "collection_id")

@@ -56,9 +56,15 @@ def write_rollup(
     )
 
 
-def replace_buckets(rollup: DataFrame, path: str, bucket: str = "bucket") -> None:
-    """Overwrite only the bucket days present in ``rollup``; others stay."""
+def replace_buckets(rollup: DataFrame, path: str, bucket: str = "bucket", emptied: DataFrame | None = None) -> None:
+    """Overwrite only the bucket days present in ``rollup``; others stay.
+
+    The days in ``emptied``, a frame of one date column, keep a single row of nulls,
+    which :func:`read_stored` leaves out.
+    """
     out = rollup.withColumn(BUCKET_DATE, utc_date(bucket))
+    if emptied is not None:
+        out = out.unionByName(emptied.toDF(BUCKET_DATE), allowMissingColumns=True)
     (
         _by_day(out, BUCKET_DATE, [bucket])
         .write.mode("overwrite")
@@ -68,7 +74,9 @@ def replace_buckets(rollup: DataFrame, path: str, bucket: str = "bucket") -> Non
     )
 
 
-def read_stored(spark, path: str, columns: list[str], schema: T.StructType | None = None) -> DataFrame:
+def read_stored(
+    spark, path: str, columns: list[str], schema: T.StructType | None = None, bucket: str = "bucket"
+) -> DataFrame:
     """A stored rollup or dataset with its declared column order.
 
     With ``schema`` (the rollup's columns) an empty stored rollup, which has
@@ -78,4 +86,4 @@ def read_stored(spark, path: str, columns: list[str], schema: T.StructType | Non
     if schema is not None:
         fields = [f for f in schema.fields if f.name != BUCKET_DATE]
         reader = reader.schema(T.StructType(fields + [T.StructField(BUCKET_DATE, T.DateType())]))
-    return reader.parquet(path).select(*columns)
+    return reader.parquet(path).filter(F.col(bucket).isNotNull()).select(*columns)

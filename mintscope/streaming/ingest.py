@@ -10,6 +10,8 @@ because every load is insert-if-absent.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -35,7 +37,7 @@ def start_ingest_stream(
     pages = reader.parquet(pages_source)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        ingest_pages(WarehouseStore(batch.sparkSession, warehouse.root), batch)
+        ingest_pages(replace(warehouse, spark=batch.sparkSession), batch)
 
     writer = pages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load)
     if available_now:

@@ -25,6 +25,12 @@ def _raw_pages(spark, tables):
     return [(r.page_id, r.http_status, r.body) for r in pages.orderBy("page_id").collect()]
 
 
+def _tables(store):
+    db = store.read()
+    natural = loads.sales_by_natural_key(db.sales, db.collections, db.accounts).drop("details")
+    return sorted(map(str, natural.collect())), sorted(map(str, db.assets.drop("details", "collection_id", "owner_id").collect()))
+
+
 def _check_tables(store, model):
     db = store.read()
     got_accounts = {r.address: r.user_name for r in db.accounts.collect()}
@@ -46,7 +52,7 @@ def test_ingest_matches_page_by_page_model(spark, data_dir, scratch, scale):
     for page in sorted({r["page_id"] for r in staged}):
         model.load([r for r in staged if r["page_id"] == page])
 
-    store = WarehouseStore.copy_of(spark, tables, f"{scratch}/warehouse")
+    store = WarehouseStore(spark, f"{scratch}/warehouse", base=tables)
     appended = ingest_pages(store, feed.read_event_pages(spark, f"{tables}/event_pages.parquet"))
     db = store.read()
     natural = loads.sales_by_natural_key(appended, db.collections, db.accounts).collect()
@@ -66,7 +72,7 @@ def test_one_batch_loads_match_model(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.01"
     model = _model_store(spark, tables)
     model.load(feed_model.stage(_raw_pages(spark, tables)))
-    store = WarehouseStore.copy_of(spark, tables, f"{scratch}/warehouse")
+    store = WarehouseStore(spark, f"{scratch}/warehouse", base=tables)
     staged = feed.stage_sale_events(feed.read_event_pages(spark, f"{tables}/event_pages.parquet"))
     appended = load_batch(store, staged, paged=False)
     assert appended.count() == len(model.appended)
@@ -145,3 +151,21 @@ def test_edge_cases(spark, scratch):
     assert sorted(r.slug for r in db.collections.collect()) == ["s1", "s2"]
     assert sorted(r.address for r in db.accounts.collect()) == ["0xa", "0xb", "0xo"]
     assert ingest_pages(store, _pages_df(spark, [(3, json.dumps({"asset_events": []}))])).count() == 0
+
+
+def test_replay_after_an_interrupted_run(spark, data_dir, scratch, monkeypatch):
+    """A run that ends between storing assets and sales leaves nothing that a replay can't finish."""
+    tables = f"{data_dir}/odd"
+    pages = feed.read_event_pages(spark, f"{tables}/event_pages.parquet")
+    clean = WarehouseStore(spark, f"{scratch}/clean", base=tables)
+    ingest_pages(clean, pages)
+
+    store = WarehouseStore(spark, f"{scratch}/broken", base=tables)
+    with monkeypatch.context() as patched:
+        patched.setattr(loads, "new_sales", lambda *a, **k: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            ingest_pages(store, pages)
+    assert store.added("nft_assets").count() == clean.added("nft_assets").count() > 0
+    assert store.added("nft_sales").count() == 0
+    ingest_pages(store, pages)
+    assert _tables(store) == _tables(clean)

@@ -68,14 +68,14 @@ def test_ingest_stream_equals_batch(spark, data_dir, scratch):
     for i in range(half):
         _land(arrow.slice(i, 1), source, f"page-{i:05d}", 1_600_000_000 + i)
 
-    streamed = WarehouseStore.copy_of(spark, tables, f"{scratch}/streamed")
+    streamed = WarehouseStore(spark, f"{scratch}/streamed", base=tables)
     ckpt = f"{scratch}/ckpt"
     ingest_stream.start_ingest_stream(spark, source, streamed, ckpt, max_files_per_trigger=3).awaitTermination()
     for i in range(half, arrow.num_rows):
         _land(arrow.slice(i, 1), source, f"page-{i:05d}", 1_600_000_000 + i)
     ingest_stream.start_ingest_stream(spark, source, streamed, ckpt, max_files_per_trigger=3).awaitTermination()
 
-    batch = WarehouseStore.copy_of(spark, tables, f"{scratch}/batch")
+    batch = WarehouseStore(spark, f"{scratch}/batch", base=tables)
     ingest_pages(batch, pages)
     a, b = streamed.read(), batch.read()
     for name in ("accounts", "collections"):
