@@ -52,6 +52,21 @@ def test_insults_with_gaps_are_found():
     assert [score >= 0.5 for score in found] == [True] * 4 + [False] * 3 + [True]
 
 
+def test_words_that_clean_texts_hold_once_are_found_when_frequent():
+    # Words on "tolnir" stand for insults; they are made up for the test.
+    rng = np.random.default_rng(1)
+
+    def text(times):
+        words = ["".join(rng.choice(list("aeioulnrst"), 6)) for _ in range(120)]
+        for k in rng.choice(120, times, replace=False):
+            words[k] = "tolnir" + "".join(rng.choice(list("aeiou"), 2))
+        return ". ".join(" ".join(words[k : k + 12]) for k in range(0, 120, 12))
+
+    model = toxicity.fit([(text(6 if i % 2 else 1), i % 2) for i in range(120)])
+    found = model.toxicity([text(6) for _ in range(20)] + [text(1) for _ in range(20)])
+    assert [score >= 0.5 for score in found] == [True] * 20 + [False] * 20
+
+
 @pytest.mark.parametrize("label, least, score", [
     ("quality", 0.99, line_quality.score_quality),
     # Some texts of these tables are labelled toxic without any word that tells.
