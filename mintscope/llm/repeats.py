@@ -7,6 +7,10 @@ hash occurs once in the corpus can't repeat anywhere and are dropped; of the oth
 ones are told by their content's hash and only one copy goes on.  An index over the pieces of
 some hashes then knows every repeat of their windows.
 
+A passage that very many texts share gives one hash more different pieces than an index can
+hold, since each text adds its own surroundings.  Such pieces are cut into single windows that
+meet by the hash of the whole window.
+
 Hashes only decide what is compared: the indexes compare the texts themselves.
 """
 
@@ -139,6 +143,12 @@ def repeated_pieces(docs: DataFrame, unit: Unit, length: int, run: int) -> DataF
     shared_dir(docs.sparkSession)
     pieces = docs.select("doc", "part", "text").mapInArrow(cut, PIECE)
     kept = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_only, PIECE).checkpoint()
+    large = large_keys(kept)
+    if large:
+        inside = F.col("key").isin(large)
+        windows = single_windows(docs, kept.filter(inside), unit, length)
+        again = windows.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_only, PIECE).checkpoint()
+        kept = kept.filter(~inside).unionByName(again)
     return kept.select(
         *("doc", "part", "key", "content"),
         F.shiftright("span", 32).alias("start"),
@@ -147,6 +157,60 @@ def repeated_pieces(docs: DataFrame, unit: Unit, length: int, run: int) -> DataF
     )
 
 
+def large_keys(pieces: DataFrame) -> list[int]:
+    """Keys whose different ``pieces`` have more than ``INDEX_UNITS`` units; the pieces of a key come together."""
+
+    def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, size = None, 0
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            keys = batch.column("key").to_numpy()
+            first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+            sums = np.add.reduceat((batch.column("span").to_numpy() & (2**32 - 1)) >> 1, first)
+            own = keys[first]
+            if own[0] == last:
+                sums[0] += size
+            elif size > INDEX_UNITS:
+                own, sums = np.r_[last, own], np.r_[size, sums]
+            last, size = own[-1], int(sums[-1])
+            yield pa.RecordBatch.from_pydict({"key": own[:-1][sums[:-1] > INDEX_UNITS]})
+        if size > INDEX_UNITS:
+            yield pa.RecordBatch.from_pydict({"key": np.array([last], np.int64)})
+
+    # With copies first, which needs no shuffle and leaves few keys or none.
+    some = [row.key for row in pieces.mapInArrow(totals, "key long").collect()]
+    if not some:
+        return []
+    size = F.shiftright(F.col("span").bitwiseAND(2**32 - 1), 1)
+    different = pieces.filter(F.col("key").isin(some)).groupBy("key", "content").agg(F.max(size).alias("size"))
+    return [row.key for row in different.groupBy("key").agg(F.sum("size").alias("size")).filter(F.col("size") > INDEX_UNITS).collect()]
+
+
+def single_windows(docs: DataFrame, pieces: DataFrame, unit: Unit, length: int) -> DataFrame:
+    """Each window of ``length`` units in ``pieces`` as a piece of its own, whose key is the hash of all its units."""
+    by_doc = pieces.groupBy("doc", "part").agg(F.collect_list("span").alias("own"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc, part, own = batch.column("doc").to_numpy(), batch.column("part").to_numpy(), batch.column("own")
+            for first, data, offsets in text_blocks(batch.column("text")):
+                *_, codes, before = unit.split(data, offsets)
+                up, down = powers(len(codes) + 1)
+                total = np.r_[np.uint64(0), np.cumsum(codes * up[: len(codes)], dtype=np.uint64)]
+                for k in range(len(offsets) - 1):
+                    # A text that is there twice has its spans twice.
+                    spans = np.unique(own[first + k].values.to_numpy())
+                    starts, counts = spans >> 32, ((spans & (2**32 - 1)) >> 1) - length + 1
+                    at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+                    here = before[k] + at
+                    key = mix((total[here + length] - total[here]) * down[here]).view(np.int64)
+                    row = {"doc": np.full(len(at), doc[first + k]), "part": np.full(len(at), part[first + k])}
+                    yield pa.RecordBatch.from_pydict({**row, "key": key, "content": key, "span": at << 32 | length << 1})
+
+    return docs.join(by_doc, ["doc", "part"]).select("doc", "part", "text", "own").mapInArrow(cut, PIECE)
+
+
 def find_spans(
     docs: DataFrame, pieces: DataFrame, unit: Unit, search: Callable[..., list[list[tuple[int, int]]]], alone: Column
 ) -> DataFrame:

@@ -54,6 +54,20 @@ def test_passages(spark, monkeypatch, seed, index_units):
     assert [(r.n_units, r.n_removed, bytes(r.kept)) for r in sorted(got, key=lambda r: r.doc_id)] == wanted
 
 
+@pytest.mark.parametrize("unit, length, run", [(repeats.WORDS, 35, 8), (repeats.BYTES, 100, 24)])
+def test_no_key_has_more_than_an_index_holds(spark, monkeypatch, unit, length, run):
+    monkeypatch.setattr(repeats, "INDEX_UNITS", 1000)
+    rng = random.Random(5)
+    passage = " ".join(f"p{i}" for i in range(40))
+    docs = [(i, " ".join([str(rng.random()), passage, *(str(rng.random()) for _ in range(40))])) for i in range(60)]
+    rows = repeats.identified(spark.createDataFrame(docs, "doc_id long, text string"))
+    pieces = repeats.repeated_pieces(rows, unit, length, run).select("key", "content", "size").distinct().collect()
+    sizes = Counter()
+    for piece in pieces:
+        sizes[piece.key] += piece.size
+    assert pieces and max(sizes.values()) <= 1000
+
+
 def test_odd_rows_of_passages(odd_docs, no_docs):
     got = sorted((r.doc_id or 0, r.n_units, r.n_removed, bytes(r.kept)) for r in remove_repeated_passages(odd_docs).collect())
     rows = odd_docs.collect()
