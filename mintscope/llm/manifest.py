@@ -121,10 +121,9 @@ def merkle_manifest(docs: DataFrame, leaf: Column, present: Column | None = None
     width = fanout**depth
     leaves = docs.select("doc_id", "lang", leaf.alias("leaf"), (leaf if present is None else present).alias("present"))
     placed = numbered_within(leaves, "lang", "doc_id", "leaf")
-    langs = numbered(placed.filter("place = 0").select("lang", "size"), "lang").checkpoint()
-    trees = langs.select(F.col("lang").alias("__lang"), F.col("place").alias("tree"))
-    blocks = placed.join(trees, F.col("lang").eqNullSafe(F.col("__lang"))).select(
-        "tree", F.floor(F.col("place") / width).alias("block"), "place", "size", "doc_id", "leaf", "present"
+    # The number of documents before a language names its tree, and orders the trees.
+    blocks = placed.select(
+        F.col("before").alias("tree"), F.floor(F.col("place") / width).alias("block"), "place", "size", "doc_id", "leaf", "present"
     )
 
     def levels(rows: pa.Table):
@@ -148,10 +147,10 @@ def merkle_manifest(docs: DataFrame, leaf: Column, present: Column | None = None
 
     roots = blocks.groupBy("tree", "block").applyInArrow(block_root, "tree long, place long, size long, hash string")
     lower = exchange_roots(roots, fanout).withColumnRenamed("root", "subroot").checkpoint()
-    subroots = lower.filter("place = 0").select(
-        F.lit(0).alias("tree"), F.col("tree").alias("place"), F.lit(langs.count()).cast("long").alias("size"), F.col("subroot").alias("hash")
-    )
-    top = exchange_roots(subroots, fanout).select(F.col("place").alias("tree"), "root", F.col("proof").alias("above"))
+    langs = numbered(lower.filter("place = 0").select("tree", F.col("subroot").alias("hash")), "tree").checkpoint()
+    subroots = langs.select(F.lit(0).alias("tree"), "place", F.lit(langs.count()).cast("long").alias("size"), "hash")
+    tops = exchange_roots(subroots, fanout).select("place", "root", F.col("proof").alias("above"))
+    top = langs.join(tops, "place").select("tree", "root", "above")
     upper = lower.join(top, "tree").select(
         "tree", F.col("place").alias("block"), "subroot", "root", F.concat("proof", "above").alias("proof")
     )

@@ -14,6 +14,11 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     Rows are range-partitioned and numbered within their partition; only the sizes of the
     partitions are added up in one place.  Rows equal in ``order`` are numbered in any order.
     """
+    return _numbered(rows, *order).drop("__part")
+
+
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """:func:`numbered` with ``__part``, the partition in which a row was numbered."""
     shared_dir(rows.sparkSession)
     local = (
         rows.repartitionByRange(*order)
@@ -29,21 +34,23 @@ def numbered(rows: DataFrame, *order: str) -> DataFrame:
     return (
         local.join(F.broadcast(offsets), "__part")
         .withColumn("place", F.col("__offset") + F.col("place").bitwiseAND((1 << 33) - 1))
-        .drop("__part", "__offset")
+        .drop("__offset")
     )
 
 
 def numbered_within(rows: DataFrame, group: str, *order: str) -> DataFrame:
-    """``rows`` with ``place``, a row's number from 0 within its ``group``, and ``size``, that of the group.
+    """``rows`` with ``place``, a row's number from 0 within its ``group``, ``size``, that of the group, and
+    ``before``, the number of rows in all groups before it.
 
     A null group is a group like any other, and one group may span many partitions.
     """
-    all_rows = numbered(rows, group, *order)
-    groups = all_rows.groupBy(F.col(group).alias("__group")).agg(
-        F.min("place").alias("__first"), F.count("*").alias("size")
-    )
+    all_rows = _numbered(rows, group, *order)
+    # A group's rows are joined with its first place partition by partition, so that a large one is split.
+    runs = all_rows.groupBy("__part", F.col(group).alias("__group")).agg(F.min("place").alias("before"), F.count("*").alias("size"))
+    groups = runs.groupBy(F.col("__group").alias("__same")).agg(F.min("before").alias("before"), F.sum("size").alias("size"))
+    known = runs.select(F.col("__part").alias("__run"), "__group").join(groups, F.col("__group").eqNullSafe(F.col("__same")))
     return (
-        all_rows.join(groups, F.col(group).eqNullSafe(F.col("__group")))
-        .withColumn("place", F.col("place") - F.col("__first"))
-        .drop("__group", "__first")
+        all_rows.join(known, (F.col("__part") == F.col("__run")) & F.col(group).eqNullSafe(F.col("__group")))
+        .withColumn("place", F.col("place") - F.col("before"))
+        .drop("__part", "__run", "__group", "__same")
     )
