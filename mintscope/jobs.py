@@ -19,14 +19,15 @@ from mintscope.operators import constraints, loads
 from mintscope.operators import refresh as refresh_ops
 from mintscope.operators.bulk_load import load_exports
 from mintscope.operators.components import trade_network_components as _components
-from mintscope.operators.ingest import WarehouseStore, ingest_pages
-from mintscope.operators.rebuild import rebuild_rollups
-from mintscope.plans import analytics, datasets, reports, rollups
+from mintscope.operators.ingest import TimeRange, WarehouseStore, backfill, ingest_pages, recover_sales
+from mintscope.operators.nightly import nightly_update, rebuild
+from mintscope.operators.published import PublishedDatasets
+from mintscope.plans import analytics, datasets, market, reports, rollups
 from mintscope.plans import forecast as _forecast
 from mintscope.plans import holding as _holding
 from mintscope.plans import pricing as _pricing
 from mintscope.plans.common import DEFAULT_AS_OF
-from mintscope.session import configure, new_run_dir, path_kind
+from mintscope.session import configure, lasting_dir, new_run_dir, path_kind
 from mintscope.sources import event_pages as feed
 from mintscope.sources.csv_exports import load_csv_tables
 from mintscope.sources.warehouse import read_table, read_warehouse
@@ -217,21 +218,21 @@ def collection_traders_weekly(spark: SparkSession, tables_dir: str) -> DataFrame
 # ---------------------------------------------------------------- dashboard datasets
 
 
+def published_datasets(spark: SparkSession, tables_dir: str) -> PublishedDatasets:
+    """Where jobs publish the datasets of the tables under ``tables_dir``, at every run the same place."""
+    return PublishedDatasets(spark, lasting_dir(spark, "published", tables_dir))
+
+
 def collections_daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the collections dashboard dataset and return it."""
     db = _db(spark, tables_dir)
-    return _stored(
-        spark, "collections_daily_view", datasets.collections_daily_view(db),
-        datasets.COLLECTIONS_VIEW_COLUMNS,
-    )
+    return published_datasets(spark, tables_dir).publish("collections_daily_view", datasets.collections_daily_view(db))
 
 
 def assets_daily_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the assets dashboard dataset and return it."""
     db = _db(spark, tables_dir)
-    return _stored(
-        spark, "assets_daily_view", datasets.assets_daily_view(db), datasets.ASSETS_VIEW_COLUMNS
-    )
+    return published_datasets(spark, tables_dir).publish("assets_daily_view", datasets.assets_daily_view(db))
 
 
 def collections_view_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,6 +365,28 @@ def ingest_event_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loads.sales_by_natural_key(appended, db.collections, db.accounts)
 
 
+def recover_dropped_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales that the ingest of the landed pages dropped, appended now that their assets are stored."""
+    store, _ = _ingested(spark, tables_dir, "recover_dropped_sales")
+    found, db = recover_sales(store, _pages(spark, tables_dir)), store.read()
+    return loads.sales_by_natural_key(found, db.collections, db.accounts)
+
+
+#: The newest week first, then the week before it, then everything older, and the first once more.
+BACKFILL = (
+    TimeRange(start="2022-01-03T00:00:00"),
+    TimeRange("2021-12-27T00:00:00", "2022-01-03T00:00:00"),
+    TimeRange(end="2021-12-27T00:00:00"),
+    TimeRange(start="2022-01-03T00:00:00"),
+)
+
+
+def backfill_time_ranges(spark: SparkSession, tables_dir: str, ranges: tuple[TimeRange, ...] = BACKFILL) -> DataFrame:
+    """Load the landed pages in separate runs, each bounded in time; one row per run with what it added."""
+    store = _run_store(spark, tables_dir, "backfill_time_ranges")[1]
+    return backfill(store, _pages(spark, tables_dir), list(ranges))
+
+
 def days_touched_by_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC day: sales an ingest run appended, ETH among them, and collections."""
 
@@ -508,6 +531,29 @@ def trade_network_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _components(_db(spark, tables_dir).sales)
 
 
+def collection_wash_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.collection_wash_trading(_db(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- market history
+
+
+def market_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.market_price_index(_db(spark, tables_dir))
+
+
+def asset_ownership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.asset_ownership_history(_db(spark, tables_dir))
+
+
+def asset_trait_rarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.asset_trait_rarity(_db(spark, tables_dir))
+
+
+def buyer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return market.buyer_cohort_retention(_db(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- estimates
 
 
@@ -552,6 +598,17 @@ def asset_holding_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rollups_full_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild every stored rollup and dashboard dataset; rows written per dataset."""
-    db = _db(spark, tables_dir)
-    return rebuild_rollups(spark, db, f"{new_run_dir(spark, 'rollups_full_rebuild')}/rollups")
+    """Publish every stored rollup and dashboard dataset anew; rows written per dataset."""
+    counts = rebuild(_db(spark, tables_dir), published_datasets(spark, tables_dir))
+    return spark.createDataFrame(list(counts.items()), "dataset string, rows bigint")
+
+
+def nightly_warehouse_update(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Ingest the landed pages and update all published datasets where that changed them.
+
+    New rows and datasets go to ``store_dir``, which lasts from night to night; without it, each run starts anew.
+    """
+    configure(spark)
+    root = store_dir or new_run_dir(spark, "nightly_warehouse_update")
+    store = WarehouseStore(spark, f"{root}/warehouse", base=tables_dir)
+    return nightly_update(store, PublishedDatasets(spark, f"{root}/published"), _pages(spark, tables_dir))

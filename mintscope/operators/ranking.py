@@ -15,11 +15,11 @@ _PART = "__rank_part"
 _LOCAL = "__rank_local"
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", kind: str = "int") -> DataFrame:
     """Add ``name`` = 1-based position of each row under ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbers to be deterministic.  The sorted rows are checkpointed to the
+    numbers to be deterministic; ``kind`` is their type.  The sorted rows are checkpointed to the
     shared checkpoint folder so that both passes see the same partitions.
     """
     sorted_rows = (
@@ -43,6 +43,6 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     # One row per partition: bounded by the partition count, safe to broadcast.
     return (
         numbered.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.coalesce("__offset", F.lit(0)) + F.col(_LOCAL)).cast("int"))
+        .withColumn(name, (F.coalesce("__offset", F.lit(0)) + F.col(_LOCAL)).cast(kind))
         .drop(_PART, _LOCAL, "__offset")
     )

@@ -7,10 +7,11 @@ plans healthy at scale (adaptive execution and skew-join splitting).
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RUNTIME_SETTINGS = {
     # Buckets, day boundaries and ISO times in the feed are all UTC.
@@ -20,6 +21,10 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task lists many of a rollup's day folders, not one.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # JSON objects of the feed may repeat a key.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
@@ -55,11 +60,29 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where every session keeps ``name`` for the tables at ``source``."""
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or shared_dir(spark)
+    return f"{base.rstrip('/')}/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A new folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored_copy(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared folder and read back.
+
+    Unlike a checkpoint, the copy has the size that its files have, not one estimated from the
+    steps before it; over many rounds of joins such estimates grow out of bounds.
+    """
+    spark = rows.sparkSession
+    path = new_run_dir(spark, "steps")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def path_kind(spark: SparkSession, path: str) -> str | None:
     """``"file"``, ``"folder"`` or None: what Spark finds at ``path``, on whatever storage it names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

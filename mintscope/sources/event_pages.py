@@ -40,11 +40,11 @@ REASONS = ("http_status", "malformed_json", "no_events", "missing_key", "invalid
 
 # ISO 8601 date-time as the feed writes it: date, optional time, fraction, zone.
 ISO_TIME = (
-    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
+    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?(Z|[+-]\d{2}(:?\d{2})?)?\z"
 )
-INTEGER = r"^-?\d+$"
-NON_NEGATIVE_INTEGER = r"^\d+$"
-QUANTITY = r"^\d{1,38}$"
+INTEGER = r"^-?\d+\z"
+NON_NEGATIVE_INTEGER = r"^\d+\z"
+QUANTITY = r"^\d{1,38}\z"
 
 ROLE_OBJECTS = (
     ("seller", "seller"),
@@ -116,14 +116,16 @@ def spread_pages(pages: DataFrame) -> DataFrame:
 
 
 def is_json_document(text: Column | str) -> Column:
-    """``text`` is exactly one JSON value.
+    """``text`` is exactly one JSON value; an object may repeat a key.
 
-    Spark's parser ignores what follows the first value, so the text must
-    also be the only element of a list.
+    Spark's parser ignores what follows the first value.  So the text is put into a list before
+    its own hash, and must come back with that hash as the second element: text that ends the
+    list early, or adds elements, doesn't.
     """
     text = F.col(text) if isinstance(text, str) else text
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    return F.try_parse_json(text).isNotNull() & F.try_parse_json(listed).isNotNull()
+    mark = F.md5(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
+    return F.coalesce(F.try_variant_get(pair, "$[1]", "string") == mark, F.lit(False))
 
 
 def has_event_list(text: Column | str) -> Column:

@@ -41,6 +41,10 @@ class Warehouse:
         self._tables = {"sales": sales, "assets": assets, "collections": collections, "accounts": accounts}
         self._loader = loader
 
+    def table(self, name: str) -> DataFrame:
+        """A table by its stored name, such as ``nft_sales``."""
+        return self._get({stored: role for role, stored in self._NAMES.items()}[name])
+
     def _get(self, role: str) -> DataFrame:
         if self._tables[role] is None:
             if self._loader is None:

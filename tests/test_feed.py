@@ -190,6 +190,7 @@ def test_page_bodies_must_be_one_json_object_with_an_event_list(spark):
         ' {"asset_events": [{"a": "]}"}]} \n': None,
         '{"asset_events": []} {"more": 1}': "malformed_json",
         '{"asset_events": []}}': "malformed_json",
+        '{"asset_events": []}] trailing text': "malformed_json",
         "{'asset_events': []}": "malformed_json",
         '{"asset_events": [], "a": "x\ny"}': "malformed_json",
         '{"asset_events": [': "malformed_json",
