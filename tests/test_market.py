@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from mintscope import schemas
+from mintscope.operators import circles
 from mintscope.operators.circles import strong_components
 from mintscope.operators.sequence import with_runs
 from mintscope.plans import market
@@ -69,7 +70,9 @@ def _circles(links):
     return {n: min(m for m in reach[n] if n in reach[m]) for n in reach if any(m != n and n in reach[m] for m in reach[n])}
 
 
-def test_strong_components(spark):
+@pytest.mark.parametrize("whole", [circles.WHOLE, 10])
+def test_strong_components(spark, monkeypatch, whole):
+    monkeypatch.setattr(circles, "WHOLE", whole)
     rng, links = random.Random(2), []
     links += [(0, k, (k + 1) % 40) for k in range(40)]  # one long ring
     links += [(1, k, k + 1) for k in range(30)]  # a chain
