@@ -8,8 +8,9 @@ ones are told by their content's hash and only one copy goes on.  An index over
 some hashes then knows every repeat of their windows.
 
 A passage that very many texts share gives one hash more different pieces than an index can
-hold, since each text adds its own surroundings.  Such pieces are cut into single windows that
-meet by the hash of the whole window.
+hold, since each text adds its own surroundings.  Such pieces are cut again by the smallest hash
+among longer runs, which tell more of the surroundings apart; if need be, up to runs as long as the
+window itself.
 
 Hashes only decide what is compared: the indexes compare the texts themselves.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,8 @@ from mintscope.session import shared_dir
 
 #: Units in one index, unless a single hash has more.
 INDEX_UNITS = 1_500_000
+#: Pieces whose places are sent to every task; more are joined by a shuffle of the texts.
+BROADCAST = 2_000_000
 
 #: ``span`` has the start in its upper half, then the size, and in the last bit whether the key is in the piece twice.
 PIECE = "doc long, part int, key long, content long, span long"
@@ -143,12 +147,14 @@ def repeated_pieces(docs: DataFrame, unit: Unit, length: int, run: int) -> DataF
     shared_dir(docs.sparkSession)
     pieces = docs.select("doc", "part", "text").mapInArrow(cut, PIECE)
     kept = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_only, PIECE).checkpoint()
-    large = large_keys(kept)
-    if large:
+    done, crowded = [], kept
+    while run < length and (large := large_keys(crowded)):
+        run = length if length - run < 4 else (run + length) // 2
         inside = F.col("key").isin(large)
-        windows = single_windows(docs, kept.filter(inside), unit, length)
-        again = windows.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_only, PIECE).checkpoint()
-        kept = kept.filter(~inside).unionByName(again)
+        done.append(crowded.filter(~inside))
+        finer = cut_again(docs, crowded.filter(inside), unit, length, run)
+        crowded = finer.repartition("key").sortWithinPartitions("key").mapInArrow(_repeated_only, PIECE).checkpoint()
+    kept = reduce(DataFrame.unionByName, done, crowded)
     return kept.select(
         *("doc", "part", "key", "content"),
         F.shiftright("span", 32).alias("start"),
@@ -187,26 +193,28 @@ def large_keys(pieces: DataFrame) -> list[int]:
     return [row.key for row in different.groupBy("key").agg(F.sum("size").alias("size")).filter(F.col("size") > INDEX_UNITS).collect()]
 
 
-def single_windows(docs: DataFrame, pieces: DataFrame, unit: Unit, length: int) -> DataFrame:
-    """Each window of ``length`` units in ``pieces`` as a piece of its own, whose key is the hash of all its units."""
-    by_doc = pieces.groupBy("doc", "part").agg(F.collect_list("span").alias("own"))
+def cut_again(docs: DataFrame, pieces: DataFrame, unit: Unit, length: int, run: int) -> DataFrame:
+    """The windows in ``pieces``, in pieces by the smallest hash among runs of ``run`` units."""
+    by_doc = pieces.groupBy("doc", "part").agg(F.collect_list("span").alias("own")).checkpoint()
+    if by_doc.agg(F.sum(F.size("own"))).first()[0] <= BROADCAST:
+        by_doc = F.broadcast(by_doc)  # some 20 bytes a piece; spares shuffling all texts
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             doc, part, own = batch.column("doc").to_numpy(), batch.column("part").to_numpy(), batch.column("own")
             for first, data, offsets in text_blocks(batch.column("text")):
                 *_, codes, before = unit.split(data, offsets)
-                up, down = powers(len(codes) + 1)
-                total = np.r_[np.uint64(0), np.cumsum(codes * up[: len(codes)], dtype=np.uint64)]
-                for k in range(len(offsets) - 1):
-                    # A text that is there twice has its spans twice.
-                    spans = np.unique(own[first + k].values.to_numpy())
-                    starts, counts = spans >> 32, ((spans & (2**32 - 1)) >> 1) - length + 1
-                    at = np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-                    here = before[k] + at
-                    key = mix((total[here + length] - total[here]) * down[here]).view(np.int64)
-                    row = {"doc": np.full(len(at), doc[first + k]), "part": np.full(len(at), part[first + k])}
-                    yield pa.RecordBatch.from_pydict({**row, "key": key, "content": key, "span": at << 32 | length << 1})
+                # A text that is there twice has its spans twice.
+                spans = [np.unique(own[first + k].values.to_numpy()) for k in range(len(offsets) - 1)]
+                row = np.repeat(np.arange(len(spans)), [len(s) for s in spans])
+                start, size = np.concatenate(spans) >> 32, (np.concatenate(spans) & (2**32 - 1)) >> 1
+                ends = np.r_[0, np.cumsum(size)]
+                at = np.repeat(before[row] + start - ends[:-1], size) + np.arange(ends[-1])
+                found = cut_pieces(codes[at], ends, length, run)
+                piece = found.pop("row")
+                found["span"] += start[piece] << 32
+                places = row[piece] + first
+                yield pa.RecordBatch.from_pydict({"doc": doc[places], "part": part[places], **found})
 
     return docs.join(by_doc, ["doc", "part"]).select("doc", "part", "text", "own").mapInArrow(cut, PIECE)
 
@@ -279,10 +287,10 @@ def search_pieces(texts: DataFrame, unit: Unit, search: Callable[..., list[list[
 
         def out(table: pa.Table) -> pa.RecordBatch:
             chunk = table.combine_chunks().to_batches()[0]
-            raw = chunk.column("bytes").cast(pa.large_binary())
-            offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1]
-            data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-            *_, codes, before = unit.split(data, offsets - offsets[0])
+            # Hashing takes many times the memory of its text, so it goes block by block.
+            blocks = [unit.split(data, offsets)[2:] for _, data, offsets in text_blocks(chunk.column("bytes"))]
+            codes = np.concatenate([own for own, _ in blocks])
+            before = np.r_[0, np.cumsum(np.concatenate([np.diff(ends) for _, ends in blocks]))]
             columns = {name: chunk.column(name).to_numpy() for name in ("key", "doc", "start", "copies")}
             spans = [[{"start": a, "end": b} for a, b in own] for own in search(codes, before, columns)]
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
