@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from functools import lru_cache
 
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
@@ -37,14 +38,16 @@ class WordEncoder:
     between two words, so words can be encoded one by one and remembered.  A text
     with other white space beside a space goes to the tokenizer whole.  ``spaced``
     says that a token may begin with the space before its word (byte-level files).
-    Strings of special tokens that occur in a text are ordinary text.
+    So does one that may hold a special token's string, which the tokenizer turns into that token.
     The memory holds at most ``limit`` words.
     """
 
-    def __init__(self, path: str, spaced: bool, limit: int = 700_000):
+    def __init__(self, path: str, spaced: bool, limit: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # The tokenizer may look for them after lower-casing.
+        self._added = re.compile("|".join(added) or r"(?!)", re.IGNORECASE)
         self._model = self._tokenizer.model
         self._normal = self._tokenizer.normalizer
         self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -81,6 +84,14 @@ class WordEncoder:
         """The ids of ``text`` as consecutive little-endian unsigned 32-bit integers."""
         if not text:
             return b""
+        if self._added.search(text):
+            return self._ids(text)
         first, *words = text.split(" ")
         found = [self._first[first], *map(self._later.__getitem__, words)]
         return self._ids(text) if None in found else b"".join(found)
+
+
+@lru_cache(maxsize=2)
+def word_encoder(path: str, spaced: bool) -> WordEncoder:
+    """The encoder for a tokenizer file, which a Python worker keeps with its words from task to task."""
+    return WordEncoder(path, spaced)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mintscope.llm.corpus import id_and_text, read_corpus
-from mintscope.llm.encoding import WordEncoder
+from mintscope.llm.encoding import word_encoder
 
 BLOCK_TOKENS = 4_000_000
 COMMON_LENGTHS = 64
@@ -113,7 +113,7 @@ def pack_documents(
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer, spaced), end_id.to_bytes(4, "little")
+        encoder, end = word_encoder(tokenizer, spaced), end_id.to_bytes(4, "little")
         sequence = TaskContext.get().partitionId() << 32
 
         def rows(held: list[tuple[int, bytes]]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mintscope.llm.corpus import id_and_text, read_corpus
-from mintscope.llm.encoding import WordEncoder
+from mintscope.llm.encoding import word_encoder
 from mintscope.session import new_run_dir
 
 BLOCK_BITS = 512
@@ -99,7 +99,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, end_id: int, s
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = WordEncoder(tokenizer, spaced), end_id.to_bytes(4, "little")
+        encoder, end = word_encoder(tokenizer, spaced), end_id.to_bytes(4, "little")
         shard, start, held, ids, sizes = TaskContext.get().partitionId(), 0, [], [], []
 
         def segment() -> pa.RecordBatch:

@@ -12,12 +12,11 @@ from mintscope.llm.packing import pack_documents, pack_lengths
 from mintscope.llm.token_store import Codes, encode_ids, read_token_store, write_token_store
 
 FILES = [("word_bpe_49k.json", False), ("byte_bpe_50k.json", True)]
-PARTS = ["a", "The", "don't", " ", "  ", "\n", "\n\n", "\t", "ß", "é", "́", "中文", "12", "...", "###", "<|endoftext|>", "\xa0", "İ", "_", "🙂"]
+PARTS = ["a", "The", "don't", " ", "  ", "\n", "\n\n", "\t", "ß", "é", "́", "中文", "12", "...", "###", "<|endoftext|>", "<|EndOfText|>", "\xa0", "İ", "_", "🙂"]
 
 
 def _plain(name):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
