@@ -9,6 +9,7 @@ folders: ``nft_sales``, ``nft_assets``, ``nft_collections``,
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,11 @@ from mintscope.operators.components import trade_network_components as _componen
 from mintscope.operators.ingest import TimeRange, WarehouseStore, backfill, ingest_pages, recover_sales
 from mintscope.operators.nightly import nightly_update, rebuild
 from mintscope.operators.published import PublishedDatasets
-from mintscope.plans import analytics, datasets, market, reports, rollups
+from mintscope.plans import analytics, datasets, market, portfolios, prices, reports, rollups
 from mintscope.plans import forecast as _forecast
 from mintscope.plans import holding as _holding
 from mintscope.plans import pricing as _pricing
-from mintscope.plans.common import DEFAULT_AS_OF
+from mintscope.plans.common import DEFAULT_AS_OF, time_within
 from mintscope.session import configure, lasting_dir, new_run_dir, path_kind
 from mintscope.sources import event_pages as feed
 from mintscope.sources.csv_exports import load_csv_tables
@@ -554,6 +555,30 @@ def buyer_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.buyer_cohort_retention(_db(spark, tables_dir))
 
 
+def account_resale_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolios.account_resale_profit(_db(spark, tables_dir))
+
+
+def account_portfolios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return portfolios.account_portfolios(_db(spark, tables_dir))
+
+
+def price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return prices.price_outliers(_db(spark, tables_dir))
+
+
+def collection_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store price summaries of all finished days; monthly percentiles from them and the newest day's sales."""
+    sales = _db(spark, tables_dir).sales
+    newest = sales.agg(F.max(F.unix_seconds("time"))).first()[0] or 0
+    today = datetime.fromtimestamp(newest - newest % 86_400, timezone.utc)
+    stored = _stored(
+        spark, "collection_prices_daily", prices.collection_prices_daily(time_within(sales, None, F.lit(today))),
+        prices.COLLECTION_PRICES_COLUMNS,
+    )
+    return prices.collection_price_bands(refresh_ops.realtime_rollup(stored, sales, prices.collection_prices_daily, today))
+
+
 # ---------------------------------------------------------------- estimates
 
 

@@ -68,3 +68,8 @@ def paid_in(sales: DataFrame, symbol: str | None) -> DataFrame:
 def price_rank_desc() -> list[Column]:
     """Highest price first, NULL last, then lower sale id, then earlier time."""
     return [F.col("total_price").desc_nulls_last(), F.col("id").asc(), F.col("time").asc()]
+
+
+def priced_in_eth(sales: DataFrame) -> DataFrame:
+    """ETH sales with a price that is neither null nor NaN nor infinite."""
+    return paid_in(sales, "ETH").filter(F.abs("total_price") < F.lit(float("inf")))
