@@ -34,6 +34,7 @@ from mintscope.sources.csv_exports import load_csv_tables
 from mintscope.sources.warehouse import read_table, read_warehouse
 from mintscope.streaming import ingest as ingest_stream
 from mintscope.streaming import rollups as rollup_streams
+from mintscope.streaming import sessions as session_stream
 
 
 def _db(spark: SparkSession, tables_dir: str):
@@ -512,6 +513,16 @@ def collection_traders_daily_stream(spark: SparkSession, tables_dir: str) -> Dat
     return _streamed(spark, tables_dir, rollup_streams.COLLECTION_TRADERS_DAILY)
 
 
+def buying_sessions_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every account's purchases in sessions without a pause of over 30 minutes, from the sales table read as a stream."""
+    configure(spark)
+    run = new_run_dir(spark, "buying_sessions_stream")
+    source, name_filter = _source(spark, tables_dir, "nft_sales")
+    query = session_stream.start_sessions_stream(spark, source, f"{run}/sessions", f"{run}/checkpoint", file_filter=name_filter)
+    query.awaitTermination()
+    return session_stream.read_sessions(spark, f"{run}/sessions")
+
+
 def ingest_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales appended by streaming the landed pages on top of the warehouse."""
     run, store = _run_store(spark, tables_dir, "ingest_event_stream")
