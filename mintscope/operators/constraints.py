@@ -1,9 +1,10 @@
 """Validation of the warehouse tables against their keys and references.
 
 Each rule yields one row ``(table_name, rule, violations)``; zero counts
-are reported too.  Uniqueness and reference checks group on the key
-first, so the shuffle carries one row per distinct key (combined map-side)
-instead of one per fact row.
+are reported too.  Every table is read once: each row gives its own keys
+and the keys it refers to, all are counted in one grouping, and a key that
+is referred to but has no row of its own dangles.  Counts are combined
+before the shuffle, so keys in wide use cost no more than others.
 """
 
 from __future__ import annotations
@@ -16,83 +17,77 @@ from pyspark.sql import functions as F
 from mintscope.schemas import AUCTION_TYPES
 from mintscope.sources.warehouse import Warehouse
 
-RULES = [
-    ("nft_accounts", "id_not_null"),
-    ("nft_accounts", "id_unique"),
-    ("nft_accounts", "address_not_null"),
-    ("nft_accounts", "address_unique"),
-    ("nft_collections", "id_not_null"),
-    ("nft_collections", "id_unique"),
-    ("nft_collections", "slug_unique"),
-    ("nft_assets", "id_not_null"),
-    ("nft_assets", "id_unique"),
-    ("nft_assets", "url_unique"),
-    ("nft_assets", "collection_fk"),
-    ("nft_assets", "owner_fk"),
-    ("nft_sales", "time_not_null"),
-    ("nft_sales", "id_time_unique"),
-    ("nft_sales", "auction_type_enum"),
-    ("nft_sales", "asset_fk"),
-    ("nft_sales", "collection_fk"),
-    ("nft_sales", "seller_fk"),
-    ("nft_sales", "from_fk"),
-    ("nft_sales", "to_fk"),
-    ("nft_sales", "winner_fk"),
-]
-
-
-def _row(table: str, rule: str, count: Column, source: DataFrame) -> DataFrame:
-    return source.agg(F.coalesce(count, F.lit(0)).cast("bigint").alias("violations")).select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations"
-    )
-
-
-def _nulls(df: DataFrame, table: str, column: str) -> DataFrame:
-    return _row(table, f"{column}_not_null", F.count_if(F.col(column).isNull()), df)
-
-
-def _repeats(df: DataFrame, table: str, rule: str, *columns: str) -> DataFrame:
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
-    groups = df.filter(present).groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
-    return _row(table, rule, F.sum(F.when(F.col("n") > 1, F.col("n"))), groups)
-
-
-def _dangling(df: DataFrame, table: str, rule: str, column: str, target: DataFrame) -> DataFrame:
-    refs = df.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("ref")).agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    missing = refs.join(target.select(F.col("id").alias("ref")), "ref", "left_anti")
-    return _row(table, rule, F.sum("n"), missing)
+#: Columns whose values are counted per table, with the rules that hold for them.
+KEYS = {
+    "nft_accounts": {"id": ("not_null", "unique"), "address": ("not_null", "unique")},
+    "nft_collections": {"id": ("not_null", "unique"), "slug": ("unique",)},
+    "nft_assets": {"id": ("not_null", "unique"), "url": ("unique",)},
+    "nft_sales": {"time": ("not_null",), "id_time": ("unique",), "auction_type": ("enum",)},
+}
+
+#: Referring columns: the rule's name and the table whose id they hold.
+REFERENCES = {
+    "nft_assets": {"collection_id": ("collection_fk", "nft_collections"), "owner_id": ("owner_fk", "nft_accounts")},
+    "nft_sales": {
+        "asset_id": ("asset_fk", "nft_assets"),
+        "collection_id": ("collection_fk", "nft_collections"),
+        "seller_account": ("seller_fk", "nft_accounts"),
+        "from_account": ("from_fk", "nft_accounts"),
+        "to_account": ("to_fk", "nft_accounts"),
+        "winner_account": ("winner_fk", "nft_accounts"),
+    },
+}
+
+
+def _value(table: str, column: str) -> Column:
+    if column == "id_time":
+        return F.concat(F.col("id").cast("string"), F.lit(" "), F.unix_micros("time").cast("string"))
+    if (table, column) == ("nft_sales", "time"):
+        return F.when(F.col("time").isNotNull(), F.lit("set"))  # only its nulls matter
+    return F.col(column).cast("string")
+
+
+def _keys_of(df: DataFrame, table: str) -> DataFrame:
+    """``(key_table, key_column, value, user)`` for all keys in a table's rows; ``user`` names the rule of a reference."""
+    own = [(table, column, _value(table, column), None) for column in KEYS[table]]
+    used = [(target, "id", _value(table, column), f"{table}.{rule}") for column, (rule, target) in REFERENCES.get(table, {}).items()]
+    entries = [
+        F.struct(F.lit(at).alias("key_table"), F.lit(name).alias("key_column"), value.alias("value"), F.lit(user).cast("string").alias("user"))
+        for at, name, value, user in own + used
+    ]
+    return df.select(F.inline(F.array(*entries)))
 
 
 def check_constraints(db: Warehouse) -> DataFrame:
     """Violation counts of the 21 warehouse rules."""
-    acc, col, ast, sal = db.accounts, db.collections, db.assets, db.sales
-    enum_bad = F.count_if(F.col("auction_type").isNotNull() & ~F.col("auction_type").isin(*AUCTION_TYPES))
-    parts = [
-        _nulls(acc, "nft_accounts", "id"),
-        _repeats(acc, "nft_accounts", "id_unique", "id"),
-        _nulls(acc, "nft_accounts", "address"),
-        _repeats(acc, "nft_accounts", "address_unique", "address"),
-        _nulls(col, "nft_collections", "id"),
-        _repeats(col, "nft_collections", "id_unique", "id"),
-        _repeats(col, "nft_collections", "slug_unique", "slug"),
-        _nulls(ast, "nft_assets", "id"),
-        _repeats(ast, "nft_assets", "id_unique", "id"),
-        _repeats(ast, "nft_assets", "url_unique", "url"),
-        _dangling(ast, "nft_assets", "collection_fk", "collection_id", col),
-        _dangling(ast, "nft_assets", "owner_fk", "owner_id", acc),
-        _nulls(sal, "nft_sales", "time"),
-        _repeats(sal, "nft_sales", "id_time_unique", "id", "time"),
-        _row("nft_sales", "auction_type_enum", enum_bad, sal),
-        _dangling(sal, "nft_sales", "asset_fk", "asset_id", ast),
-        _dangling(sal, "nft_sales", "collection_fk", "collection_id", col),
-        _dangling(sal, "nft_sales", "seller_fk", "seller_account", acc),
-        _dangling(sal, "nft_sales", "from_fk", "from_account", acc),
-        _dangling(sal, "nft_sales", "to_fk", "to_account", acc),
-        _dangling(sal, "nft_sales", "winner_fk", "winner_account", acc),
+    keys = reduce(DataFrame.unionByName, [_keys_of(db.table(table), table) for table in KEYS])
+    users = [(table, rule, target) for table, rules in REFERENCES.items() for rule, target in rules.values()]
+    groups = keys.groupBy("key_table", "key_column", "value").agg(
+        F.count_if(F.col("user").isNull()).alias("rows"),
+        *(F.count_if(F.col("user") == f"{table}.{rule}").alias(f"{table}_{rule}") for table, rule, _ in users),
+    )
+    given, rows = F.col("value").isNotNull(), F.col("rows")
+    broken = {
+        "not_null": ~given,
+        "unique": given & (rows > 1),
+        "enum": given & ~F.col("value").isin(*AUCTION_TYPES),
+    }
+    sums = [
+        (table, f"{column}_{kind}", F.sum(F.when((F.col("key_table") == table) & (F.col("key_column") == column) & broken[kind], rows)))
+        for table, columns in KEYS.items()
+        for column, kinds in columns.items()
+        for kind in kinds
+    ] + [
+        (table, rule, F.sum(F.when((F.col("key_table") == target) & (F.col("key_column") == "id") & given & (rows == 0), F.col(f"{table}_{rule}"))))
+        for table, rule, target in users
     ]
-    return reduce(DataFrame.unionByName, parts)
+    found = F.array(
+        *(
+            F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.coalesce(count, F.lit(0)).cast("bigint").alias("violations"))
+            for table, rule, count in sums
+        )
+    )
+    return groups.agg(found.alias("found")).select(F.inline("found"))
 
 
 class ConstraintViolation(RuntimeError):
