@@ -30,7 +30,7 @@ from mintscope.llm.words import LETTERS, mix, text_blocks, word_hashes, word_spa
 #: Edited words that an item's copy may have, as a share of its words.
 MAX_EDITS = 0.2
 WALKS, SAMPLES = 12, 4
-#: Shorter items are common phrases rather than leaks.
+#: Shorter items are looked up as they are, without edits.
 LEAST_WORDS = 8
 BLOCK_CHARS = 16_000_000
 
@@ -52,6 +52,15 @@ def edits(item: np.ndarray, text: np.ndarray) -> int:
     return int(row.min())
 
 
+def _run_keys(words: np.ndarray, n: int) -> np.ndarray:
+    """A key for every ``n`` consecutive words."""
+    last = len(words) - n + 1
+    keys = np.zeros(max(last, 0), np.uint64)
+    for k in range(n if last > 0 else 0):
+        keys = mix((keys ^ words[k : k + last]) + np.uint64(k + 1))
+    return keys
+
+
 class LeakFinder:
     """Finds the ``items``, whose texts it gets, in other texts."""
 
@@ -59,6 +68,11 @@ class LeakFinder:
         self._items = [h[a:b] for _, h, before in _hashes(pa.array(items, pa.string())) for a, b in zip(before[:-1], before[1:], strict=True)]
         self._max_edits = max_edits
         sizes = np.array([len(item) for item in self._items])
+        self._short = {}
+        for n in range(1, LEAST_WORDS):
+            own = np.flatnonzero(sizes == n)
+            if len(own):
+                self._short[n] = own, np.array([_run_keys(self._items[i], n)[0] for i in own.tolist()])
         rng = np.random.default_rng(7)
         words, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *self._items]), return_counts=True)
         self._walks = []
@@ -101,12 +115,30 @@ class LeakFinder:
                 key, position, alive = key[stay], position[stay], alive[stay]
         return np.array(found) if tables is None else np.stack([key, at[alive].astype(np.uint64)])
 
-    def find(self, texts: pa.Array) -> list[tuple[int, int, int, int]]:
-        """``(row, item, edits, word)`` for each item in each text: where its closest copy is, counted in words."""
+    def _find_short(self, words: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(row, item, word)`` of the first exact copy of each short item in each text."""
+        for n, (own, keys) in self._short.items():
+            runs = _run_keys(words, n)
+            starts = np.flatnonzero(np.isin(runs, keys))
+            rows = np.searchsorted(before, starts, side="right") - 1
+            inside = starts + n <= before[rows + 1]
+            starts, rows = starts[inside], rows[inside]
+            _, first = np.unique(np.stack([rows.astype(np.uint64), runs[starts]]), axis=1, return_index=True)
+            for row, start in zip(rows[first].tolist(), starts[first].tolist(), strict=True):
+                for i in own[keys == runs[start]].tolist():
+                    yield row, i, int(start - before[row])
+
+    def find(self, texts: pa.Array, short: bool = True) -> list[tuple[int, int, int, int]]:
+        """``(row, item, edits, word)`` for each item in each text: where its closest copy is, counted in words.
+
+        Items of fewer than ``LEAST_WORDS`` words are found by exact copies, or not at all without ``short``.
+        """
         best: dict[tuple[int, int], tuple[int, int]] = {}
         for first_row, words, before in _hashes(texts):
             if not len(words):
                 continue
+            if short:
+                best |= {(first_row + row, i): (0, word) for row, i, word in self._find_short(words, before)}
             tried = set()
             code = mix(words + np.uint64(1)) & np.uint64(0xFFFF)  # the key of place 0
             for (places, salt, own, skips, keys), tables, there in zip(self._walks, self._tables, self._first, strict=True):
@@ -143,7 +175,8 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     ``edits`` counts changed words, at most ``MAX_EDITS`` of the item's, and ``word`` says where
     the copy begins.  Case, punctuation and white space don't matter.  Items of fewer than
-    ``LEAST_WORDS`` words are not looked for.  Repeated rows are reported each.
+    ``LEAST_WORDS`` words are found where all their words stand unedited; empty ones never.
+    Repeated rows are reported each.
     """
     rows = id_and_text(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     names = ["doc_id", "item_id", "edits", "word"]
@@ -163,13 +196,16 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def drop_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the rows in whose text an item is found."""
+    """``docs`` without the rows in whose text an item is found.
+
+    Items of fewer than ``LEAST_WORDS`` words don't count, since clean texts use such phrases too.
+    """
     for _, finder in _finders(items):
 
         def run(batches: Iterator[pa.RecordBatch], finder=finder) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep = np.ones(batch.num_rows, bool)
-                keep[[row for row, *_ in finder.find(batch.column("text").fill_null(""))]] = False
+                keep[[row for row, *_ in finder.find(batch.column("text").fill_null(""), short=False)]] = False
                 yield batch.filter(pa.array(keep))
 
         docs = docs.mapInArrow(run, docs.schema)

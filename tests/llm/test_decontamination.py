@@ -3,7 +3,7 @@
 import numpy as np
 import pyarrow as pa
 
-from mintscope.llm.decontamination import LeakFinder, drop_leaks, edits, find_leaks
+from mintscope.llm.decontamination import LEAST_WORDS, LeakFinder, drop_leaks, edits, find_leaks
 
 
 def _plain_edits(item, text):
@@ -44,11 +44,26 @@ def test_recall_of_edited_copies():
         assert all(row == i for row, i, *_ in found)
 
 
+def test_short_items_are_found_by_exact_copies():
+    rng = np.random.default_rng(11)
+    texts = [" ".join(rng.choice(list("abc"), rng.integers(0, 30))) for _ in range(60)]
+    items = [" ".join(rng.choice(list("abc"), rng.integers(0, LEAST_WORDS))) for _ in range(40)]
+    want = []
+    for row, text in enumerate(texts):
+        for i, item in enumerate(items):
+            at = f" {text} ".find(f" {item} ") if item else -1
+            if at >= 0:
+                want.append((row, i, 0, len(text[:at].split())))
+    finder = LeakFinder(items)
+    assert want and finder.find(pa.array(texts)) == want
+    assert finder.find(pa.array(texts), short=False) == []
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     leak = " ".join(f"q{i}" for i in range(20))
     docs = odd_docs.unionByName(spark.createDataFrame([(70, f"x. {leak.upper()}!", "s", 1, "k")], odd_docs.schema))
     items = spark.createDataFrame([(1, leak), (1, leak), (2, None), (3, ""), (4, "one two")], "item_id long, text string")
-    assert [(r.doc_id, r.item_id, r.edits, r.word) for r in find_leaks(docs, items).collect()] == [(70, 1, 0, 1)] * 2
+    assert sorted(find_leaks(docs, items).collect()) == [(3, 4, 0, 0), (70, 1, 0, 1), (70, 1, 0, 1)]
     kept = drop_leaks(docs, items)
     assert kept.columns == docs.columns and kept.count() == 8
     assert find_leaks(no_docs, items).count() == 0 and find_leaks(docs, items.limit(0)).count() == 0
