@@ -8,7 +8,8 @@ late one may join two sessions into one.
 The sums of micro-batch n are stored under ``cells/batch=n``, and the sessions of all accounts that
 bought something in it under ``sessions/batch=n``.  A batch that is repeated after a stop has the
 same number and rows and replaces what it wrote before, so nothing is lost or counted twice.
-Readers take each account's sessions from the last batch that has any.
+A last one-row file under ``finished/batch=n`` says that the batch is complete.  Readers take each
+account's sessions from the last complete batch that has any.
 """
 
 from __future__ import annotations
@@ -81,6 +82,8 @@ def add_purchases(sales: DataFrame, path: str, batch_id: int) -> None:
     buyers = cells.filter(F.col("batch") == batch_id).select("account_id").distinct()
     touched = cells.join(buyers, "account_id", "left_semi")
     buying_sessions(touched).write.mode("overwrite").parquet(f"{path}/sessions/batch={batch_id}")
+    now = spark.range(1).select(F.current_timestamp().alias("finished")).coalesce(1)
+    now.write.mode("overwrite").parquet(f"{path}/finished/batch={batch_id}")
 
 
 def start_sessions_stream(
@@ -110,6 +113,8 @@ def start_sessions_stream(
 
 def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     """All sessions as of the last finished micro-batch."""
-    stored = _batches(spark, f"{path}/sessions", SESSIONS)
+    # One row per micro-batch.
+    finished = F.broadcast(_batches(spark, f"{path}/finished", "finished timestamp").filter("finished is not null").select("batch"))
+    stored = _batches(spark, f"{path}/sessions", SESSIONS).join(finished, "batch", "left_semi")
     newest = stored.groupBy("account_id").agg(F.max("batch").alias("batch"))
     return stored.join(newest, ["account_id", "batch"]).drop("batch")
