@@ -164,8 +164,7 @@ def load_batch(store: WarehouseStore, staged: DataFrame, paged: bool, within: Ti
         store.append("nft_assets", assets.drop("added_page"))
 
     db = store.read()
-    days = [r[0] for r in staged.select(utc_date("event_time")).distinct().collect()]
-    sales = loads.new_sales(staged, db, added, paged, stored_days=days).checkpoint(eager=True)
+    sales = loads.new_sales(staged, db, added, paged, stored_days=loads.sale_days(staged)).checkpoint(eager=True)
     append_sales(store, sales)
     return sales
 
@@ -219,7 +218,7 @@ def recover_sales(store: WarehouseStore, pages: DataFrame) -> DataFrame:
     stored yet counts, if its asset is stored by now.  Returns the appended sales.
     """
     staged = feed.stage_sale_events(pages).checkpoint(eager=True)
-    sales = loads.new_sales(staged, store.read(), paged=True).checkpoint(eager=True)
+    sales = loads.new_sales(staged, store.read(), paged=True, stored_days=loads.sale_days(staged)).checkpoint(eager=True)
     append_sales(store, sales)
     return sales
 

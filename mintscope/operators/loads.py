@@ -23,8 +23,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mintscope.functions.timebucket import utc_date
 from mintscope.operators.keys import assign_surrogate_keys, check_new_keys
-from mintscope.sources.warehouse import Warehouse
+from mintscope.sources.warehouse import SALE_DATE, Warehouse
 
 ROLES = ("seller", "winner", "from", "to", "owner")
 
@@ -262,6 +263,11 @@ SALE_COLUMNS = [
 ]
 
 
+def sale_days(staged: DataFrame) -> list:
+    """The UTC days of the staged events."""
+    return [row[0] for row in staged.select(utc_date("event_time")).distinct().collect()]
+
+
 def new_sales(
     staged: DataFrame,
     db: Warehouse,
@@ -275,7 +281,7 @@ def new_sales(
     ``paged``, assets added by this batch count only from their own page
     on (``added_assets`` carries ``added_page``).  Each role resolves by
     exact address.  Keys ``(id, time)`` already stored are skipped; the
-    stored sales are read only for the days the batch touches.
+    stored sales are compared only for ``stored_days``, the days of the batch.
     """
     asset_ids = staged.select(F.col("asset_id").alias("id")).distinct()
     stored_assets = db.assets.join(asset_ids, "id", "left_semi")
@@ -333,8 +339,9 @@ def new_sales(
         .withColumnRenamed("stored_collection_id", "collection_id")
     )
     stored = db.sales
-    if stored_days is not None and "sale_date" in stored.columns:
-        stored = stored.filter(F.col("sale_date").isin(*stored_days))
+    if stored_days is not None:
+        day = F.col(SALE_DATE) if SALE_DATE in stored.columns else utc_date("time")
+        stored = stored.filter(day.isin(*stored_days))
     known_keys = stored_keys_of(stored, first, ["id", "time"])
     return first.join(known_keys, ["id", "time"], "left_anti").select(*SALE_COLUMNS)
 
@@ -380,33 +387,51 @@ NATURAL_SALE_COLUMNS = [
 ]
 
 
+def _packed(text: Column) -> Column:
+    """An address such as ``0x3f…`` as bytes, half its length; any other text as it is."""
+    code = F.unhex(F.substr(text, F.lit(3)))
+    fits = F.coalesce(_hex_address(code) == text, F.lit(False))
+    return F.struct(F.when(fits, code).alias("code"), F.when(~fits, text).alias("text"))
+
+
+def _hex_address(code: Column) -> Column:
+    return F.concat(F.lit("0x"), F.lower(F.hex(code)))
+
+
+def _unpacked(packed: Column) -> Column:
+    """The text given to :func:`_packed`."""
+    return F.coalesce(packed["text"], _hex_address(packed["code"]))
+
+
 def sales_by_natural_key(sales: DataFrame, collections: DataFrame, accounts: DataFrame) -> DataFrame:
     """Sales with collection slug and account addresses in place of ids.
 
-    The dimensions are first cut down to the ids the sales name, so
-    translating a small batch never shuffles a whole dimension table.
+    Only a sale's key travels to the accounts it names, once for each
+    account, and brings their addresses back.  So whole sales are shuffled
+    once, not once for each role, and a small batch never shuffles a whole
+    dimension table.
     """
     roles = ("seller", "from", "to", "winner")
-    named = (
-        sales.select(F.explode(F.array(*[F.col(f"{r}_account") for r in roles])).alias("id"))
-        .filter(F.col("id").isNotNull())
-        .distinct()
+    ids = F.array(*[F.col(f"{role}_account") for role in roles])
+    # Sales with equal keys share their addresses, which are told apart by account.
+    keyed = sales.withColumns(
+        {"_sale": F.xxhash64("id", "time"), "contract_address": _packed(F.col("contract_address"))}
     )
-    people = accounts.select("id", "address").join(named, "id", "left_semi")
-    used = sales.select(F.col("collection_id").alias("id")).filter(F.col("id").isNotNull()).distinct()
-    kinds = collections.select("id", "slug").join(used, "id", "left_semi")
-    out = sales.join(
-        kinds.select(F.col("id").alias("collection_id"), F.col("slug").alias("collection_slug")),
-        "collection_id",
-        "left",
+    named = keyed.select("_sale", F.explode(F.array_distinct(F.array_compact(ids))).alias("id"))
+    people = accounts.select("id", _packed(F.col("address")).alias("address"))
+    # Dealt out before they are grouped, since half-made groups are larger than the rows.
+    found = (
+        named.join(people, "id")
+        .repartition("_sale")
+        .groupBy("_sale")
+        .agg(F.map_from_entries(F.collect_set(F.struct("id", "address"))).alias("_addresses"))
     )
-    for role in roles:
-        out = out.join(
-            people.select(F.col("id").alias(f"{role}_account"), F.col("address").alias(f"{role}_address")),
-            f"{role}_account",
-            "left",
-        )
-    return out.select(*NATURAL_SALE_COLUMNS)
+    slugs = collections.select(F.col("id").alias("collection_id"), F.col("slug").alias("collection_slug"))
+    out = keyed.join(found, "_sale", "left").join(slugs, "collection_id", "left")
+    addresses = {f"{role}_address": _unpacked(F.col("_addresses")[F.col(f"{role}_account")]) for role in roles}
+    return out.withColumns(
+        addresses | {"contract_address": _unpacked(F.col("contract_address"))}
+    ).select(*NATURAL_SALE_COLUMNS)
 
 
 def check_accounts(new_rows: DataFrame, accounts: DataFrame) -> None:

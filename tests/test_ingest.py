@@ -1,9 +1,13 @@
 """Loads and whole-batch ingest against a row-by-row statement of the rules."""
 
+import re
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
-from mintscope import jobs
+from mintscope import jobs, schemas
 from mintscope.operators import loads
 from mintscope.operators.ingest import WarehouseStore, ingest_pages, load_batch
 from mintscope.sources import event_pages as feed
@@ -169,3 +173,47 @@ def test_replay_after_an_interrupted_run(spark, data_dir, scratch, monkeypatch):
     assert store.added("nft_sales").count() == 0
     ingest_pages(store, pages)
     assert _tables(store) == _tables(clean)
+
+
+def _named_sales(spark):
+    """Sales, collections and accounts made up for the test, with addresses of every form."""
+    accounts = ["0x" + "0f" * 20, "0x" + "AB" * 20, "0xabc", "0x", "", "somebody", "0xzz", "0xab\n"]
+    people = spark.createDataFrame([(i, None, a, None) for i, a in enumerate(accounts)], schemas.TABLE_SCHEMAS["nft_accounts"])
+    kinds = spark.createDataFrame([(1, "s1", None, None, None)], schemas.TABLE_SCHEMAS["nft_collections"])
+    at = datetime(2021, 5, 1)
+    named = [(0, 0, 1, 1), (2, 3, 4, 5), (6, None, 7, 99), (None,) * 4]
+    rows = [
+        (key, at, 7, kind, None, contract, Decimal(1), "ETH", 1.0, *who)
+        for who in named
+        # Three sales share a key, and two of them are copies.
+        for key, kind, contract in ((1, 1, accounts[0]), (1, 1, accounts[0]), (2, None, accounts[1]), (3, 2, None))
+    ]
+    sales = spark.createDataFrame(rows, schemas.TABLE_SCHEMAS["nft_sales"])
+    return sales, kinds, people, accounts
+
+
+def test_natural_keys_keep_every_row_and_address(spark):
+    sales, kinds, people, accounts = _named_sales(spark)
+    address = dict(enumerate(accounts)).get
+    want = [
+        (r.id, {1: "s1"}.get(r.collection_id), r.contract_address, address(r.seller_account),
+         address(r.from_account), address(r.to_account), address(r.winner_account))
+        for r in sales.collect()
+    ]
+    got = loads.sales_by_natural_key(sales, kinds, people).select(
+        "id", "collection_slug", "contract_address", "seller_address", "from_address", "to_address", "winner_address"
+    )
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
+
+
+def test_whole_sales_are_not_shuffled_for_each_role(spark, capsys):
+    """One shuffle brings sales to their addresses, and one to their collections if those are many."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sales, kinds, people, _ = _named_sales(spark)
+        loads.sales_by_natural_key(sales, kinds, people).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert sum("total_price" in columns for columns in shuffled) == 2
